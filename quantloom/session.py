@@ -34,7 +34,8 @@ def build_session(app: str = "quantloom", master: str | None = None,
           .config("spark.sql.adaptive.skewJoin.enabled", "true")
           .config("spark.sql.session.timeZone", "UTC")
           .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-          .config("spark.ui.enabled", "false"))
+          .config("spark.ui.enabled", "false")
+          .config("spark.ui.showConsoleProgress", "false"))
     if shuffle_partitions:
         b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return b.getOrCreate()
