@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
 from quantloom.operators import news as op
 from quantloom.session import table_path
+from quantloom.sources.sinks import month_of, replace_keys
 from quantloom.sources.tables import Tables
 
 
@@ -40,18 +39,15 @@ def sentiment_calendar(spark: SparkSession, root: str, as_of: str = "2026-06-30"
     return op.sentiment_calendar(daily_sentiment(spark, root), as_of, days_back)
 
 
-def write_daily_sentiment(daily: DataFrame, path: str) -> None:
-    """Write daily rows partitioned by date; only the days present in
-    ``daily`` are replaced, so rerunning a day leaves one row for it."""
-    (daily.repartition("date").write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date").parquet(path))
+def write_daily_sentiment(daily: DataFrame, path: str) -> DataFrame:
+    """Write daily rows into the month-partitioned sentiment table; days
+    present in ``daily`` replace their stored rows, so rerunning a day or
+    restarting after a stop leaves one row per date."""
+    return replace_keys(daily, path, ["date"], "month", month_of("date"))
 
 
 def news_sentiment_job(spark: SparkSession, root: str) -> DataFrame:
     """The daily news job over every day of the input, written as a table."""
     path = table_path(spark, "daily_sentiment", root)
-    write_daily_sentiment(op.news_sentiment(Tables(spark, root).news_articles), path)
-    return (spark.read.parquet(path)
-            .withColumn("date", F.col("date").cast("date"))
-            .select(*op.SENTIMENT_COLUMNS))
+    written = write_daily_sentiment(op.news_sentiment(Tables(spark, root).news_articles), path)
+    return written.select(*op.SENTIMENT_COLUMNS)
