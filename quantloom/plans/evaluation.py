@@ -64,8 +64,8 @@ def export_report(folds: DataFrame, summary: DataFrame, path: str,
     cfg = F.struct(*[F.lit(v).alias(k) for k, v in (report_config or {}).items()]) \
         if report_config else F.struct(F.lit(None).cast("string").alias("note"))
     per_fold = folds.groupBy("symbol").agg(
-        F.array_sort(F.collect_list(F.struct(*[c for c in folds.columns if c != "symbol"])))
-        .alias("folds"))
+        F.array_sort(F.collect_list(F.struct(*[c for c in folds.columns if c != "symbol"])),
+                     lambda a, b: a["fold"] - b["fold"]).alias("folds"))
     agg = summary.groupBy("symbol").agg(F.map_from_entries(F.collect_list(F.struct(
         "metric", F.struct("mean", "std", "min", "max")))).alias("aggregate"),
         F.first("n_folds").alias("n_folds"))

@@ -42,18 +42,23 @@ def build_session(app: str = "quantloom", master: str | None = None,
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The cluster's checkpoint folder, set to a private one only when unset
-    on a local session."""
+    """The cluster's checkpoint folder (the configured base, which outlives
+    one application), set to a private one only when unset on a local
+    session."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    base = sc.getConf().get("spark.checkpoint.dir", None)
+    if base:
+        return base
+    current = sc.getCheckpointDir()
     if current:
-        return current
+        # setCheckpointDir adds a per-application folder; tables live beside it.
+        return current.rstrip("/").rsplit("/", 1)[0]
     if not sc.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
     path = tempfile.mkdtemp(prefix="quantloom-ckpt-")
     sc.setCheckpointDir(path)
-    return sc.getCheckpointDir() or path
+    return path
 
 
 def storage_root(spark: SparkSession) -> str:
