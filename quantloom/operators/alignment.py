@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from quantloom import config
 from quantloom.functions.columns import forward_fill, ret, symbol_window
 
-W = symbol_window()
+
+def W():
+    return symbol_window()
 
 
 def _own_returns(bars: DataFrame, symbols: list[str], periods=(1,)) -> DataFrame:
@@ -118,7 +120,7 @@ def carry_join(spine: DataFrame, right: DataFrame, cols: list[str], default=None
         right = days.join(right, "date", "left").select(
             "date", *[forward_fill(c, w).alias(c) for c in cols])
     j = spine.join(F.broadcast(right), "date", "left")
-    return j.withColumns({c: forward_fill(c, W, default) for c in cols})
+    return j.withColumns({c: forward_fill(c, W(), default) for c in cols})
 
 
 def macro_features(spine: DataFrame, releases: DataFrame, mode: str = "spine") -> DataFrame:
@@ -144,14 +146,14 @@ def risk_features(spine: DataFrame, bars: DataFrame) -> DataFrame:
     j = with_flags(spine.join(F.broadcast(wide), "date", "left"),
                    presence(bars, ["vix", "silver_spot"]))
     j = j.withColumns({
-        "_vix": forward_fill("vix_close", W),
-        "_silver": forward_fill("silver_spot_close", W),
-        "spx_return": forward_fill("spx_r1", W, 0.0),
-        "oil_return": forward_fill("crude_oil_r1", W, 0.0),
+        "_vix": forward_fill("vix_close", W()),
+        "_silver": forward_fill("silver_spot_close", W()),
+        "spx_return": forward_fill("spx_r1", W(), 0.0),
+        "oil_return": forward_fill("crude_oil_r1", W(), 0.0),
     })
 
     def change(level, flag):
-        return F.when(F.col(flag), ret(F.col(level), F.lag(level).over(W))).otherwise(F.lit(0.0))
+        return F.when(F.col(flag), ret(F.col(level), F.lag(level).over(W()))).otherwise(F.lit(0.0))
 
     return (j.withColumn("vix_change", change("_vix", "has_vix"))
              .withColumn("silver_return", change("_silver", "has_silver_spot"))

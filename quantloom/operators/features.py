@@ -16,7 +16,10 @@ from quantloom.functions.columns import forward_fill, rolling, symbol_window, tr
 from quantloom.operators import alignment as al
 from quantloom.operators import indicators as ind
 
-W = symbol_window()
+
+def W():
+    return symbol_window()
+
 
 DOLLAR_FEATURES = ["dxy_return", "dxy_5d_momentum", "eurusd_return", "usdjpy_return"]
 YIELD_FEATURES = ["yield_2y_change", "yield_10y_change", "real_yield_change",
@@ -65,7 +68,7 @@ def complete_rows(features: DataFrame, start: str | None = "2018-01-01",
     cols = feature_cols or [c for c in features.columns
                             if c not in ("symbol", "date") and not c.startswith("target_")]
     f = features if start is None else features.filter(F.col("date") >= F.lit(start).cast("date"))
-    f = f.withColumns({c: forward_fill(c, W) for c in cols})
+    f = f.withColumns({c: forward_fill(c, W()) for c in cols})
     return f.dropna(subset=cols)
 
 
@@ -99,7 +102,7 @@ def rolling_zscore(features: DataFrame, cols: list[str] | None = None, n: int =
     """(x - rolling mean) / (rolling sample std + 0.0001) over the last n rows,
     the current one included, once at least ``min_periods`` values exist."""
     cols = [x for x in (cols or ZSCORE_INPUTS) if x in features.columns]
-    frame = trailing(W, n)
+    frame = trailing(W(), n)
     out = {}
     for x in cols:
         mean, sd = F.avg(x).over(frame), F.stddev_samp(x).over(frame)
@@ -110,7 +113,7 @@ def rolling_zscore(features: DataFrame, cols: list[str] | None = None, n: int =
 
 def relative_momentum(features: DataFrame, n: int = 5) -> DataFrame:
     """Target momentum minus the n-row sum of equity returns."""
-    spx = rolling(F.sum("spx_return"), "spx_return", W, n)
+    spx = rolling(F.sum("spx_return"), "spx_return", W(), n)
     return features.withColumn("gold_vs_spx_momentum", F.col("momentum_5d") - spx)
 
 

@@ -17,11 +17,13 @@ from quantloom.functions.columns import (
     ret, rolling, safe_div, symbol_window, trailing, with_full_history_ema,
 )
 
-W = symbol_window()
+
+def W():
+    return symbol_window()
 
 
 def lag(c: str, k: int = 1):
-    return F.lag(c, k).over(W)
+    return F.lag(c, k).over(W())
 
 
 def bar_returns(bars: DataFrame) -> DataFrame:
@@ -49,21 +51,21 @@ def true_range(bars: DataFrame) -> DataFrame:
 def atr(bars: DataFrame, period: int = 14) -> DataFrame:
     """Simple mean of the true range over ``period`` rows, and ATR / close."""
     b = true_range(bars)
-    b = b.withColumn("atr", rolling(F.avg("tr"), "tr", W, period))
+    b = b.withColumn("atr", rolling(F.avg("tr"), "tr", W(), period))
     return b.withColumn(f"atr_{period}", safe_div(F.col("atr"), F.col("close"))).drop("tr")
 
 
 def realized_volatility(bars: DataFrame, n: int = 20) -> DataFrame:
     b = bars if "daily_return" in bars.columns else bar_returns(bars)
     return b.withColumn(f"realized_vol_{n}d",
-                        rolling(F.stddev_samp("daily_return"), "daily_return", W, n)
+                        rolling(F.stddev_samp("daily_return"), "daily_return", W(), n)
                         * F.lit(math.sqrt(252.0)))
 
 
 def rsi(bars: DataFrame, period: int = 14) -> DataFrame:
     """RSI from simple means of gains and losses; NULL when there are no losses."""
     change = F.coalesce(F.col("close") - lag("close"), F.lit(0.0))
-    frame = trailing(W, period)
+    frame = trailing(W(), period)
     g = F.avg(F.greatest(change, F.lit(0.0))).over(frame)
     loss = F.avg(F.greatest(-change, F.lit(0.0))).over(frame)
     enough = F.count(F.lit(1)).over(frame) == period
@@ -74,7 +76,7 @@ def rsi(bars: DataFrame, period: int = 14) -> DataFrame:
 def macd_slope(bars: DataFrame, fast: int = 12, slow: int = 26) -> DataFrame:
     """MACD of weight-normalised EMAs over each symbol's whole history and its
     row-on-row change."""
-    b = bars.withColumn("_rn", F.row_number().over(W) - 1)
+    b = bars.withColumn("_rn", F.row_number().over(W()) - 1)
     b = with_full_history_ema(b, "close", fast, "_ema_fast")
     b = with_full_history_ema(b, "close", slow, "_ema_slow")
     b = b.withColumn("macd", F.col("_ema_fast") - F.col("_ema_slow"))
@@ -83,7 +85,7 @@ def macd_slope(bars: DataFrame, fast: int = 12, slow: int = 26) -> DataFrame:
 
 
 def ma_trend(bars: DataFrame, n: int = 50, slope_lag: int = 5) -> DataFrame:
-    b = bars.withColumn(f"ma_{n}", rolling(F.avg("close"), "close", W, n))
+    b = bars.withColumn(f"ma_{n}", rolling(F.avg("close"), "close", W(), n))
     m = F.col(f"ma_{n}")
     return b.withColumns({
         f"ma_{n}_slope": safe_div(m - lag(f"ma_{n}", slope_lag), lag(f"ma_{n}", slope_lag)),
@@ -94,7 +96,7 @@ def ma_trend(bars: DataFrame, n: int = 50, slope_lag: int = 5) -> DataFrame:
 def breakout(bars: DataFrame, n: int = 20) -> DataFrame:
     """1 when the close beats the highest high of the previous n rows, else 0
     (also during warm-up or with a NULL in the frame)."""
-    prev = W.rowsBetween(-n, -1)
+    prev = W().rowsBetween(-n, -1)
     full = F.count("high").over(prev) == n
     hit = full & (F.col("close") > F.max("high").over(prev))
     return bars.withColumn(f"breakout_{n}d", F.when(hit, 1).otherwise(0).cast("int"))
@@ -102,7 +104,7 @@ def breakout(bars: DataFrame, n: int = 20) -> DataFrame:
 
 def next_day_targets(bars: DataFrame) -> DataFrame:
     def nxt(c):
-        return F.lead(c, 1).over(W)
+        return F.lead(c, 1).over(W())
 
     r = ret(nxt("close"), F.col("close"))
     b = bars.withColumn("target_return", r)
@@ -116,7 +118,7 @@ def next_day_targets(bars: DataFrame) -> DataFrame:
 
 def weekly_targets(bars: DataFrame, horizon: int = 5) -> DataFrame:
     b = bars if "daily_return" in bars.columns else bar_returns(bars)
-    ahead = W.rowsBetween(1, horizon)
+    ahead = W().rowsBetween(1, horizon)
     total = F.when(F.count("daily_return").over(ahead) == horizon,
                    F.sum("daily_return").over(ahead))
     b = b.withColumn("target_weekly_return", total)

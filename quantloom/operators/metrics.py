@@ -17,9 +17,24 @@ from quantloom import config
 from quantloom.functions.columns import round_half_even, safe_div
 
 KEYS = ["symbol", "fold"]
-p, y, r = F.col("direction_prob"), F.col("target_direction"), F.col("target_return")
-UP = p > 0.5
-CORRECT = UP == (y == 1)
+def _p():
+    return F.col("direction_prob")
+
+
+def _y():
+    return F.col("target_direction")
+
+
+def _r():
+    return F.col("target_return")
+
+
+def UP():
+    return _p() > 0.5
+
+
+def CORRECT():
+    return UP() == (_y() == 1)
 
 
 def zero_if_null(x: Column) -> Column:
@@ -27,14 +42,14 @@ def zero_if_null(x: Column) -> Column:
 
 
 def labelled(preds: DataFrame) -> DataFrame:
-    return preds.filter(y.isNotNull())
+    return preds.filter(_y().isNotNull())
 
 
 def classification_aggs() -> list[Column]:
-    tp = F.count_if(UP & (y == 1))
-    fp = F.count_if(UP & (y == 0))
-    tn = F.count_if(~UP & (y == 0))
-    fn = F.count_if(~UP & (y == 1))
+    tp = F.count_if(UP() & (_y() == 1))
+    fp = F.count_if(UP() & (_y() == 0))
+    tn = F.count_if(~UP() & (_y() == 0))
+    fn = F.count_if(~UP() & (_y() == 1))
     return [tp.alias("_tp"), fp.alias("_fp"), tn.alias("_tn"), fn.alias("_fn"),
             F.count(F.lit(1)).alias("n")]
 
@@ -65,7 +80,7 @@ def roc_auc(preds: DataFrame, keys: list[str] = KEYS, one_class: float = 0.5) ->
     missing. Rows are first counted per distinct score, then a running sum of
     negatives below each score replaces any pairing of rows."""
     by_score = (labelled(preds).groupBy(*keys, "direction_prob")
-                .agg(F.count_if(y == 1).alias("pos"), F.count_if(y == 0).alias("neg")))
+                .agg(F.count_if(_y() == 1).alias("pos"), F.count_if(_y() == 0).alias("neg")))
     w = Window.partitionBy(*keys).orderBy("direction_prob")
     below = F.coalesce(F.sum("neg").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     scored = by_score.withColumn("_wins", F.col("pos") * (below + F.col("neg") * F.lit(0.5)))
@@ -77,7 +92,7 @@ def roc_auc(preds: DataFrame, keys: list[str] = KEYS, one_class: float = 0.5) ->
 
 
 def brier_aggs() -> list[Column]:
-    return [F.avg(F.when(y.isNotNull(), F.pow(p - y, 2))).alias("brier_score")]
+    return [F.avg(F.when(_y().isNotNull(), F.pow(_p() - _y(), 2))).alias("brier_score")]
 
 
 def brier_score(preds: DataFrame, keys: list[str] = KEYS) -> DataFrame:
@@ -85,8 +100,8 @@ def brier_score(preds: DataFrame, keys: list[str] = KEYS) -> DataFrame:
 
 
 def high_conf_aggs(hi: float = 0.65, lo: float = 0.35) -> list[Column]:
-    confident = y.isNotNull() & ((p > hi) | (p < lo))
-    return [F.avg(F.when(confident, CORRECT.cast("double"))).alias("high_conf_accuracy"),
+    confident = _y().isNotNull() & ((_p() > hi) | (_p() < lo))
+    return [F.avg(F.when(confident, CORRECT().cast("double"))).alias("high_conf_accuracy"),
             F.count_if(confident).alias("high_conf_n")]
 
 
@@ -106,8 +121,8 @@ def conviction_sweep(preds: DataFrame, thresholds=None, keys: list[str] = ("symb
     aggs = [F.count(F.lit(1)).alias("_all")]
     for i, t in enumerate(thresholds):
         # 1 - t as the decimal it denotes (1 - 0.55 is 0.44999999999999996 in floats)
-        sel = (p > t) | (p < round(1.0 - t, 12))
-        aggs += [F.count_if(sel).alias(f"_n{i}"), F.count_if(sel & CORRECT).alias(f"_c{i}")]
+        sel = (_p() > t) | (_p() < round(1.0 - t, 12))
+        aggs += [F.count_if(sel).alias(f"_n{i}"), F.count_if(sel & CORRECT()).alias(f"_c{i}")]
     agg = labelled(preds).groupBy(*keys).agg(*aggs)
     rows = F.array(*[F.struct(F.lit(float(t)).alias("threshold"), F.col(f"_n{i}").alias("n"),
                               F.col(f"_c{i}").alias("c"))
@@ -121,8 +136,8 @@ def conviction_sweep(preds: DataFrame, thresholds=None, keys: list[str] = ("symb
 
 def correlation_aggs() -> list[Column]:
     m = F.col("expected_move")
-    both = m.isNotNull() & r.isNotNull()
-    mm, rr = F.when(both, m), F.when(both, r)
+    both = m.isNotNull() & _r().isNotNull()
+    mm, rr = F.when(both, m), F.when(both, _r())
     return [F.count_if(both).alias("_pairs"), F.covar_pop(mm, rr).alias("_cov"),
             F.stddev_pop(mm).alias("_sm"), F.stddev_pop(rr).alias("_sr")]
 
@@ -139,7 +154,7 @@ def move_correlation(preds: DataFrame, keys: list[str] = KEYS) -> DataFrame:
 
 
 def strategy_aggs() -> list[Column]:
-    pnl = F.when(r.isNotNull(), F.when(UP, r).otherwise(-r))
+    pnl = F.when(_r().isNotNull(), F.when(UP(), _r()).otherwise(-_r()))
     return [F.avg(pnl).alias("avg_return_per_signal"), F.sum(pnl).alias("total_return"),
             F.stddev_pop(pnl).alias("_sd")]
 
@@ -152,13 +167,13 @@ def sharpe_column() -> Column:
 def strategy_returns(preds: DataFrame, keys: list[str] = KEYS) -> DataFrame:
     """Long when the call is up, short otherwise: mean, plain sum and
     annualised Sharpe ratio (population deviation), without costs."""
-    agg = preds.filter(r.isNotNull()).groupBy(*keys).agg(*strategy_aggs())
+    agg = preds.filter(_r().isNotNull()).groupBy(*keys).agg(*strategy_aggs())
     return agg.select(*keys, "avg_return_per_signal", "total_return", sharpe_column())
 
 
 def accuracy_by_regime(preds: DataFrame, keys: list[str] = KEYS, min_n: int = 5) -> DataFrame:
     agg = (labelled(preds).groupBy(*keys, "regime")
-           .agg(F.avg(CORRECT.cast("double")).alias("accuracy"), F.count(F.lit(1)).alias("n")))
+           .agg(F.avg(CORRECT().cast("double")).alias("accuracy"), F.count(F.lit(1)).alias("n")))
     return agg.filter(F.col("n") >= min_n)
 
 
@@ -177,11 +192,11 @@ def fold_metrics(preds: DataFrame, keys: list[str] = KEYS) -> DataFrame:
     applies its own row filter inside the aggregate); AUC and the per-regime
     map are two small aggregates joined back on the key.
     """
-    lab = y.isNotNull()
-    tp = F.count_if(lab & UP & (y == 1)).alias("_tp")
-    fp = F.count_if(lab & UP & (y == 0)).alias("_fp")
-    tn = F.count_if(lab & ~UP & (y == 0)).alias("_tn")
-    fn = F.count_if(lab & ~UP & (y == 1)).alias("_fn")
+    lab = _y().isNotNull()
+    tp = F.count_if(lab & UP() & (_y() == 1)).alias("_tp")
+    fp = F.count_if(lab & UP() & (_y() == 0)).alias("_fp")
+    tn = F.count_if(lab & ~UP() & (_y() == 0)).alias("_tn")
+    fn = F.count_if(lab & ~UP() & (_y() == 1)).alias("_fn")
     main = preds.groupBy(*keys).agg(
         F.min("date").alias("test_start"), F.max("date").alias("test_end"),
         tp, fp, tn, fn, F.count_if(lab).alias("n"), *brier_aggs(), *high_conf_aggs(),

@@ -34,7 +34,9 @@ def pool_articles(articles: DataFrame, queries: list[str] | None = None,
     """Each day's pool: the first ``per_query`` results of each core query in
     the given language, numbered by query order, then rank."""
     queries = queries or config.NEWS_QUERIES
-    order_cols = ["position", "article_id", "fetched_at"]
+    # Rank, then id and fetch time; title and description only settle ties
+    # between rows that differ in nothing else that orders them.
+    order_cols = ["position", "article_id", "fetched_at", "title", "description"]
     a = (articles.filter((F.col("language") == language) & F.col("query").isin(queries))
          .dropDuplicates())
     per = Window.partitionBy("query", "query_date").orderBy(*order_cols)

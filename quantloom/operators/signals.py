@@ -20,7 +20,10 @@ PREDICTION_COLS = [
 ]
 ACTUAL_COLS = ["actual_return", "actual_direction", "was_correct"]
 KEY = ["symbol", "signal_date"]
-EMPTY_DRIVERS = F.array().cast("array<struct<name:string,impact:double,detail:string>>")
+
+
+def empty_drivers():
+    return F.array().cast("array<struct<name:string,impact:double,detail:string>>")
 
 
 def _date(d) -> F.Column:
@@ -51,7 +54,7 @@ def upsert_signals(stored: DataFrame, updates: DataFrame) -> DataFrame:
     def pick(c):
         v = F.when(has, F.col(f"n_{c}")).otherwise(F.col(c))
         if c in ("bullish_drivers", "bearish_drivers"):
-            v = F.when(has, F.coalesce(F.col(f"n_{c}"), EMPTY_DRIVERS)).otherwise(F.col(c))
+            v = F.when(has, F.coalesce(F.col(f"n_{c}"), empty_drivers())).otherwise(F.col(c))
         return v.alias(c)
 
     return j.select(*KEY, *[pick(c) for c in PREDICTION_COLS], *ACTUAL_COLS,

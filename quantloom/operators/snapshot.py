@@ -21,23 +21,27 @@ from pyspark.sql import functions as F
 from quantloom import config
 from quantloom.functions.columns import clip, ret, round_half_even, symbol_window, trailing
 
-W = symbol_window()
+
+def W():
+    return symbol_window()
+
+
 PRICE_DECIMAL = "decimal(20,8)"
 DRIVER = "struct<name:string,impact:double>"
 PATTERN = "struct<name:string,side:string,strength:int>"
 
 
 def lag(c, k=1) -> Column:
-    return F.lag(c, k).over(W)
+    return F.lag(c, k).over(W())
 
 
 def row_count() -> Column:
-    return F.count(F.lit(1)).over(W.rowsBetween(Window.unboundedPreceding, 0))
+    return F.count(F.lit(1)).over(W().rowsBetween(Window.unboundedPreceding, 0))
 
 
 def exact_mean_close(n: int) -> Column:
     """Mean of the last n closes as an exact decimal."""
-    return F.avg(F.col("close").cast(PRICE_DECIMAL)).over(trailing(W, n))
+    return F.avg(F.col("close").cast(PRICE_DECIMAL)).over(trailing(W(), n))
 
 
 def exact_percentile(c: str, q: float, n: int) -> Column:
@@ -46,13 +50,13 @@ def exact_percentile(c: str, q: float, n: int) -> Column:
     pos = q * (n - 1)
     lo = int(pos)
     frac = pos - lo
-    ordered = F.array_sort(F.collect_list(F.col(c).cast(PRICE_DECIMAL)).over(trailing(W, n)))
+    ordered = F.array_sort(F.collect_list(F.col(c).cast(PRICE_DECIMAL)).over(trailing(W(), n)))
     a, b = F.element_at(ordered, lo + 1), F.element_at(ordered, min(lo + 2, n))
     return a + (b - a) * F.lit(frac).cast("decimal(10,8)")
 
 
 def full_frame(c: str, n: int) -> Column:
-    return F.count(c).over(trailing(W, n)) == n
+    return F.count(c).over(trailing(W(), n)) == n
 
 
 def trailing_bars(bars: DataFrame, instruments: DataFrame, as_of: str,
@@ -78,7 +82,7 @@ def snapshot_rsi(bars: DataFrame, periods=(14, 7)) -> DataFrame:
     ch = F.col("close") - lag("close")
     out = {}
     for n in periods:
-        frame = trailing(W, n)
+        frame = trailing(W(), n)
         g = F.coalesce(F.avg(F.when(ch > 0, ch)).over(frame), F.lit(0.0))
         loss = F.coalesce(F.avg(F.when(ch < 0, -ch)).over(frame), F.lit(0.001))
         value = F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + g / loss)
@@ -102,7 +106,7 @@ def _recursive_emas(closes: Column, fast: int, slow: int) -> Column:
 def macd_state(bars: DataFrame, fast: int = 12, slow: int = 26, lookback: int = 250) -> DataFrame:
     """MACD from recursive EMAs over the last ``lookback`` closes, the same
     without the last close, and whether it is rising (on rounded values)."""
-    closes = F.collect_list("close").over(trailing(W, lookback))
+    closes = F.collect_list("close").over(trailing(W(), lookback))
     b = bars.withColumn("_closes", closes)
     b = b.withColumn("_ema", F.when(F.size("_closes") >= 2, _recursive_emas(F.col("_closes"), fast, slow)))
     macd = round_half_even(F.col("_ema.f") - F.col("_ema.s"), 2)
@@ -115,7 +119,7 @@ def macd_state(bars: DataFrame, fast: int = 12, slow: int = 26, lookback: int =
 
 
 def bollinger(bars: DataFrame, n: int = 20, k: float = 2.0) -> DataFrame:
-    frame = trailing(W, n)
+    frame = trailing(W(), n)
     mid = exact_mean_close(n).cast("double")
     sd = F.stddev_pop("close").over(frame)
     ok = full_frame("close", n)
@@ -149,7 +153,7 @@ def ma_cross(bars: DataFrame, fast: int = 50, slow: int = 200) -> DataFrame:
 
 
 def support_resistance(bars: DataFrame, n: int = 20) -> DataFrame:
-    frame = trailing(W, n)
+    frame = trailing(W(), n)
     ok = full_frame("high", n) & full_frame("low", n) & full_frame("close", n)
     r2, s2 = F.max("high").over(frame), F.min("low").over(frame)
     b = bars.withColumns({
@@ -179,7 +183,7 @@ def snapshot_returns(bars: DataFrame) -> DataFrame:
         "ret20": F.when(n > 21, pct(20)).otherwise(F.lit(0.0)),
         "_tr": tr,
     })
-    frame = trailing(W, 14)
+    frame = trailing(W(), 14)
     b = b.withColumn("atr", F.when((n > 14) & (F.count("_tr").over(frame) == 14),
                                    round_half_even(F.avg("_tr").over(frame), 2)))
     return b.withColumn("atr_pct", round_half_even(F.col("atr") / F.col("close") * F.lit(100.0), 2)).drop("_tr")
@@ -195,8 +199,8 @@ def chart_patterns(bars: DataFrame) -> DataFrame:
     and strength. Needs the snapshot RSI-14 column."""
     c, n = F.col("close"), row_count()
     c4, c9 = lag("close", 4), lag("close", 9)
-    prev19 = W.rowsBetween(-19, -1)
-    ma20 = F.avg("close").over(trailing(W, 20))
+    prev19 = W().rowsBetween(-19, -1)
+    ma20 = F.avg("close").over(trailing(W(), 20))
     dist = (c - ma20) / ma20 * F.lit(100.0)
     dist_txt = F.format_string("%+.1f", round_half_even(dist, 1))
     rsi = F.col("rsi_14")

@@ -1,8 +1,6 @@
--- Cleaned bar store: newest ingested weekday bar per (symbol, date).
-SELECT symbol, CAST(bar_time AS DATE) AS date,
-       arg_max(open, ingested_at) AS open, arg_max(high, ingested_at) AS high,
-       arg_max(low, ingested_at) AS low, arg_max(close, ingested_at) AS close,
-       arg_max(volume, ingested_at) AS volume, max(ingested_at) AS ingested_at
+-- Cleaned bar store: the newest ingested weekday bar per (symbol, date), NULL prices included.
+SELECT symbol, CAST(bar_time AS DATE) AS date, open, high, low, close, volume, ingested_at
 FROM price_bars
 WHERE dayofweek(CAST(bar_time AS DATE)) NOT IN (0, 6)
-GROUP BY 1, 2
+QUALIFY row_number() OVER (PARTITION BY symbol, CAST(bar_time AS DATE) ORDER BY ingested_at DESC, close DESC NULLS LAST, open DESC NULLS LAST,
+                            high DESC NULLS LAST, low DESC NULLS LAST, volume DESC NULLS LAST) = 1

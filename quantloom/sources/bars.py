@@ -30,10 +30,13 @@ def bar_store(price_bars: DataFrame) -> DataFrame:
     """One row per (symbol, weekday date): the most recently ingested bar.
 
     Weekend-dated bars are left out (see :func:`weekend_bars`). Prices pass
-    through unvalidated, NULLs included.
+    through unvalidated, NULLs included. Copies ingested at the same time
+    normally carry equal prices; when they do not, the one with the greatest
+    (close, open, high, low, volume), NULL lowest, is kept so reruns agree.
     """
     bars = dated_bars(price_bars).filter(~is_weekend("date"))
-    latest = F.max_by(F.struct(*PRICE_COLS, "ingested_at"), F.col("ingested_at"))
+    latest = F.max_by(F.struct(*PRICE_COLS, "ingested_at"),
+                      F.struct("ingested_at", "close", "open", "high", "low", "volume"))
     return (bars.groupBy("symbol", "date")
                 .agg(latest.alias("b"))
                 .select("symbol", "date", *[F.col(f"b.{c}").alias(c) for c in PRICE_COLS],
