@@ -39,9 +39,33 @@ def row_count() -> Column:
     return F.count(F.lit(1)).over(W().rowsBetween(Window.unboundedPreceding, 0))
 
 
+# Prices as whole units of 1e-8: sums of up to 250 of them stay exact in a
+# long for prices below about 3.6e8.
+PRICE_UNITS = 100_000_000
+
+
+def close_units() -> Column:
+    return F.round(F.col("close") * F.lit(float(PRICE_UNITS))).cast("long")
+
+
+def close_sum_units(n: int) -> Column:
+    """Exact sum of the last n closes, in price units."""
+    return F.sum(close_units()).over(trailing(W(), n))
+
+
 def exact_mean_close(n: int) -> Column:
-    """Mean of the last n closes as an exact decimal."""
-    return F.avg(F.col("close").cast(PRICE_DECIMAL)).over(trailing(W(), n))
+    """Mean of the last n closes (as a double of the exact mean)."""
+    return close_sum_units(n).cast("double") / F.lit(float(n * PRICE_UNITS))
+
+
+def half_even_cents(sum_col: str, n: int) -> Column:
+    """The mean ``sum / n`` (sum in price units) rounded half-even to cents,
+    by integer division, so a mean exactly on a half cent is a true tie."""
+    d = n * PRICE_UNITS // 100
+    q = F.expr(f"`{sum_col}` div {d}")
+    r = F.expr(f"`{sum_col}` % {d}")
+    up = (r * 2 > d) | ((r * 2 == d) & (q % 2 == 1))
+    return (q + F.when(up, 1).otherwise(0)).cast("double") / F.lit(100.0)
 
 
 def exact_percentile(c: str, q: float, n: int) -> Column:
@@ -136,19 +160,23 @@ def ma_signals(bars: DataFrame, periods=None) -> DataFrame:
     bullish/bearish reading of the close against it and the distance in
     percent; kept as an array of the periods present."""
     periods = periods or config.MA_PERIODS
+    b = bars.withColumns({f"_sum{n}": close_sum_units(n) for n in periods})
     items = []
     for n in periods:
-        value = round_half_even(exact_mean_close(n), 2).cast("double")
+        value = half_even_cents(f"_sum{n}", n)
         item = F.struct(F.lit(n).alias("period"), value.alias("value"),
                         F.when(F.col("close") > value, "Bullish").otherwise("Bearish").alias("signal"),
                         round_half_even(F.lit(100.0) * (F.col("close") - value) / value, 2)
                         .alias("distance_pct"))
         items.append(F.when(full_frame("close", n), item))
-    return bars.withColumn("ma_signals", F.array_compact(F.array(*items)))
+    return (b.withColumn("ma_signals", F.array_compact(F.array(*items)))
+             .drop(*[f"_sum{n}" for n in periods]))
 
 
 def ma_cross(bars: DataFrame, fast: int = 50, slow: int = 200) -> DataFrame:
-    state = F.when(exact_mean_close(fast) > exact_mean_close(slow), "bullish").otherwise("bearish")
+    # fast mean > slow mean, compared exactly as slow * sum_fast > fast * sum_slow
+    state = F.when(close_sum_units(fast) * F.lit(slow) > close_sum_units(slow) * F.lit(fast),
+                   "bullish").otherwise("bearish")
     return bars.withColumn("cross", F.when(full_frame("close", slow), state))
 
 

@@ -61,9 +61,12 @@ def rows_of(df: pd.DataFrame):
                   key=repr)
 
 
-def mismatches(spark_pdf: pd.DataFrame, duck_pdf: pd.DataFrame, rel=1e-9, abs_tol=0.0):
-    """Rows that differ after sorting both sides; row counts must agree."""
+def mismatches(spark_pdf: pd.DataFrame, duck_pdf: pd.DataFrame, rel=1e-9, abs_tol=None):
+    """Rows that differ after sorting both sides; row counts must agree.
+    ``abs_tol`` maps a column name to an absolute tolerance for it."""
     assert list(spark_pdf.columns) == list(duck_pdf.columns)
+    tol = [(abs_tol or {}).get(c, 0.0) for c in spark_pdf.columns]
     a, b = rows_of(spark_pdf), rows_of(duck_pdf)
     assert len(a) == len(b), (len(a), len(b))
-    return [(x, y) for x, y in zip(a, b) if not close(x, y, rel, abs_tol)]
+    return [(x, y) for x, y in zip(a, b)
+            if not all(close(u, v, rel, t) for u, v, t in zip(x, y, tol))]
