@@ -15,6 +15,8 @@ either way.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -127,9 +129,83 @@ def _recursive_emas(closes: Column, fast: int, slow: int) -> Column:
                                 acc["f"].alias("pf"), acc["s"].alias("ps")))
 
 
+def _windowed_ema(b: DataFrame, span: int, lookback: int, out: str) -> DataFrame:
+    """Recursive EMA (e <- (x - e) a + e, seeded with the first close) over the
+    non-null closes of the last ``lookback`` rows, and the same without the
+    window's last close, in linear time.
+
+    Unrolled, the recursion over the window's m closes is
+    e = a S + b^m x_first with S = sum_j b^(n_t - n_j) x_j, n_j counting
+    non-null closes. S is a block-anchored running sum: blocks of ``lookback``
+    rows keep exponents bounded; the part of the window in the previous block
+    is that block's total minus its running sum ``lookback`` rows back (a fixed
+    offset lag). Expects ``_rn`` (row index from 0), ``_n`` (non-null closes
+    so far), ``_xf`` (first close of the window) and ``_xl`` (last close).
+    """
+    a = 2.0 / (span + 1.0)
+    beta = 1.0 - a
+    lb = math.log(beta)
+    L = lookback
+    x = F.col("close")
+    blk, q = F.floor(F.col("_rn") / L), F.col("_rn") % L
+    p_, end_ = f"_{out}_p", f"_{out}_end"
+    b = b.withColumns({"_blk": blk, "_q": q})
+    wb = Window.partitionBy("symbol", "_blk").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    # anchor of a block: closes counted before it
+    b = b.withColumn("_anchor", F.first(F.col("_n") - F.when(x.isNotNull(), 1).otherwise(0)).over(wb))
+    b = b.withColumn(p_, F.sum(F.when(x.isNotNull(), x * F.exp(-(F.col("_n") - F.col("_anchor")) * lb)))
+                     .over(wb))
+    prev_rows = W().rowsBetween(Window.unboundedPreceding, -1)
+    b = b.withColumn(end_, F.last(F.when(F.col("_q") == L - 1, F.struct(
+        F.coalesce(F.col(p_), F.lit(0.0)).alias("p"), F.col("_anchor").alias("a"))), ignorenulls=True)
+        .over(prev_rows))
+    here = F.coalesce(F.col(p_), F.lit(0.0)) * F.exp((F.col("_n") - F.col("_anchor")) * lb)
+    tail = (F.col(f"{end_}.p") - F.coalesce(F.lag(p_, L).over(W()), F.lit(0.0))) * F.exp(
+        (F.col("_n") - F.col(f"{end_}.a")) * lb)
+    S = here + F.when(F.col("_blk") > 0, tail).otherwise(F.lit(0.0))
+    m = F.col("_m")
+    e = F.lit(a) * S + F.exp(m * lb) * F.col("_xf")
+    e_prev = F.lit(a) * (S - F.col("_xl")) / F.lit(beta) + F.exp((m - 1) * lb) * F.col("_xf")
+    return b.withColumns({out: e, f"{out}_prev": e_prev}).drop(p_, end_, "_blk", "_q", "_anchor")
+
+
 def macd_state(bars: DataFrame, fast: int = 12, slow: int = 26, lookback: int = 250) -> DataFrame:
     """MACD from recursive EMAs over the last ``lookback`` closes, the same
     without the last close, and whether it is rising (on rounded values)."""
+    x = F.col("close")
+    run = W().rowsBetween(Window.unboundedPreceding, 0)
+    back = Window.partitionBy("symbol").orderBy(F.col("date").desc()).rowsBetween(
+        Window.unboundedPreceding, 0)
+    b = bars.withColumns({
+        "_rn": F.row_number().over(W()) - 1,
+        "_n": F.count(x).over(run),
+        "_next": F.last(x, ignorenulls=True).over(back),  # first close at or after the row
+        "_xl": F.last(x, ignorenulls=True).over(run),
+    })
+    start_next = F.lag("_next", lookback - 1).over(W())
+    first_close = F.first(x, ignorenulls=True).over(run)
+    b = b.withColumns({
+        "_xf": F.when(F.col("_rn") >= lookback - 1, start_next).otherwise(first_close),
+        "_m": F.col("_n") - F.coalesce(F.lag("_n", lookback).over(W()), F.lit(0)),
+    })
+    b = _windowed_ema(b, fast, lookback, "_ef")
+    b = _windowed_ema(b, slow, lookback, "_es")
+    ok = F.col("_m") >= 2
+    b = b.withColumns({
+        "macd": F.when(ok, round_half_even(F.col("_ef") - F.col("_es"), 2)),
+        "macd_prev": F.when(ok, round_half_even(F.col("_ef_prev") - F.col("_es_prev"), 2)),
+    })
+    b = b.withColumn("state", F.when(F.col("macd").isNotNull(),
+                                     F.when(F.col("macd") > F.col("macd_prev"), "Bullish")
+                                     .otherwise("Bearish")))
+    return b.drop("_rn", "_n", "_next", "_xl", "_xf", "_m", "_ef", "_es", "_ef_prev", "_es_prev")
+
+
+def macd_state_by_fold(bars: DataFrame, fast: int = 12, slow: int = 26,
+                       lookback: int = 250) -> DataFrame:
+    """The same MACD state by folding the recursion over each row's window of
+    closes (cost grows with the look-back); kept as the plain statement of the
+    rule that the linear-time version is checked against."""
     closes = F.collect_list("close").over(trailing(W(), lookback))
     b = bars.withColumn("_closes", closes)
     b = b.withColumn("_ema", F.when(F.size("_closes") >= 2, _recursive_emas(F.col("_closes"), fast, slow)))

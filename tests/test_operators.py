@@ -273,3 +273,16 @@ def test_upsert_keeps_actuals_and_is_idempotent(spark):
     r = once.first()
     assert (r["bias_score"], r["actual_return"], r["was_correct"], r["bullish_drivers"]) == (6.0, 0.01, True, [])
     assert sorted(once.collect()) == sorted(twice.collect())
+
+
+def test_linear_macd_state_equals_the_recursive_fold(spark):
+    rng = random.Random(5)
+    closes = [100 + 5 * math.sin(i / 9) + rng.gauss(0, 0.5) for i in range(700)]
+    for i in (3, 260, 261, 499, 500, 650):
+        closes[i] = None  # gaps the window must skip
+    df = bars_frame(spark, [c if c is not None else 0.0 for c in closes]).withColumn(
+        "close", F.when(F.col("close") == 0.0, None).otherwise(F.col("close")))
+    cols = ["date", "macd", "macd_prev", "state"]
+    fast = sorted(sn.macd_state(df).select(cols).collect())
+    slow = sorted(sn.macd_state_by_fold(df).select(cols).collect())
+    assert fast == slow
