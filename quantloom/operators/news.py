@@ -65,24 +65,29 @@ def article_text(title: str = "title", description: str = "description") -> Colu
                                F.coalesce(F.col(description), F.lit(""))))
 
 
-def topic_scores(text: Column, lexicon: dict[str, list[str]] | None = None) -> Column:
-    """Map of topic -> share of its keywords found as substrings; topics
-    without a hit are left out."""
+def topic_columns(text: Column, lexicon: dict[str, list[str]] | None = None) -> dict[str, Column]:
+    """Score of each topic: the share of its keywords found as substrings."""
     lexicon = lexicon or config.TOPIC_KEYWORDS
-    entries = []
-    for topic, words in lexicon.items():
-        hits = sum(text.contains(w).cast("int") for w in words)
-        entries += [F.lit(topic), hits / F.lit(float(len(words)))]
-    return F.map_filter(F.create_map(*entries), lambda k, v: v > 0)
+    return {topic: sum(text.contains(w).cast("int") for w in words) / F.lit(float(len(words)))
+            for topic, words in lexicon.items()}
 
 
 def article_topics(deduped: DataFrame, lexicon: dict[str, list[str]] | None = None) -> DataFrame:
-    t = deduped.withColumn("topics", topic_scores(article_text(), lexicon))
+    """Per-topic scores as flat ``topic_<name>`` columns, the ``topics`` map
+    of the topics with a hit, and the gold, geopolitical and Fed flags.
+
+    Aggregates read the flat columns, so a plan that never selects the map
+    never builds it.
+    """
+    lexicon = lexicon or config.TOPIC_KEYWORDS
+    t = deduped.withColumns({f"topic_{k}": v for k, v in topic_columns(article_text(), lexicon).items()})
+    entries = [x for k in lexicon for x in (F.lit(k), F.col(f"topic_{k}"))]
 
     def has(topic):
-        return F.coalesce(F.map_contains_key("topics", topic), F.lit(False))
+        return F.col(f"topic_{topic}") > 0 if topic in lexicon else F.lit(False)
 
     return t.withColumns({
+        "topics": F.map_filter(F.create_map(*entries), lambda k, v: v > 0),
         "is_gold_relevant": has("gold"),
         "is_geopolitical": has("geopolitical"),
         "is_fed_relevant": has("fed"),
@@ -113,7 +118,9 @@ def score_articles(deduped: DataFrame) -> DataFrame:
 def daily_sentiment(scored: DataFrame) -> DataFrame:
     """One sentiment row per day from its scored articles."""
     def intensity(topic):
-        return F.lit(100.0) * F.avg(F.coalesce(F.col("topics")[topic], F.lit(0.0)))
+        flat = f"topic_{topic}"
+        score = F.col(flat) if flat in scored.columns else F.col("topics")[topic]
+        return F.lit(100.0) * F.avg(F.coalesce(score, F.lit(0.0)))
 
     hawk = F.lit(50.0) + F.lit(50.0) * F.avg(F.when(F.col("is_fed_relevant"), F.col("fed_tone")))
     agg = (scored.groupBy(F.col("query_date").alias("date")).agg(
