@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -63,6 +63,19 @@ def rolling(agg: Column, x, w: WindowSpec, n: int) -> Column:
     return F.when(F.count(col(x)).over(frame) == n, agg.over(frame))
 
 
+def latest_rows(df: DataFrame, keys: list[str], order) -> DataFrame:
+    """The newest row of each key by ``order`` (a column name, or a struct
+    whose later fields break ties).
+
+    One partial-then-final aggregate: every task keeps only its newest
+    candidate per key before the shuffle, so a hot key sends one row per task
+    instead of its whole group, and no window sorts the group.
+    """
+    rest = [c for c in df.columns if c not in keys]
+    return (df.groupBy(*keys).agg(F.max_by(F.struct(*rest), col(order)).alias("_row"))
+              .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in rest]))
+
+
 def forward_fill(x, w: WindowSpec, default=None) -> Column:
     """Last non-null value so far along w, then an optional default."""
     filled = F.last(col(x), ignorenulls=True).over(running(w))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quantloom.functions.columns import latest_rows
 from quantloom.models import ensemble as ens
 from quantloom.operators import features as ft
 from quantloom.operators import macro as mc
@@ -78,7 +79,8 @@ def dashboard(spark: SparkSession, root: str, as_of: str = "2026-06-24",
     cols = ["signal_date", "bias_score", "direction_probability", "confidence",
             "confidence_label", "regime", "expected_move_pct"]
     today = sg.signal_on(signals, as_of, tier).select("symbol", F.struct(*cols).alias("today"))
-    newest = signals.groupBy("symbol").agg(F.max_by(F.struct(*cols), "signal_date").alias("newest"))
+    newest = latest_rows(signals.select("symbol", *cols), ["symbol"], "signal_date").select(
+        "symbol", F.struct(*cols).alias("newest"))
     recent = (sg.recent_signals(signals, as_of, tier).groupBy("symbol").agg(
         F.array_sort(F.collect_list(F.struct("rank", "signal_date", "bias_score", "regime")))
         .alias("recent_signals")))

@@ -286,3 +286,21 @@ def test_linear_macd_state_equals_the_recursive_fold(spark):
     fast = sorted(sn.macd_state(df).select(cols).collect())
     slow = sorted(sn.macd_state_by_fold(df).select(cols).collect())
     assert fast == slow
+
+
+# ---------------------------------------------------------------- newest rows
+
+def test_latest_rows_equals_brute_force(spark):
+    from quantloom.functions.columns import latest_rows
+    rng = random.Random(7)
+    # One hot key holds most rows; days repeat, so the second field breaks ties.
+    rows = [("hot" if rng.random() < 0.7 else f"k{rng.randrange(5)}", rng.randrange(30),
+             rng.randrange(1000), rng.choice([None, 1.5, -2.0])) for _ in range(2000)]
+    df = spark.createDataFrame(rows, "key string, day int, seq int, value double")
+    got = latest_rows(df, ["key"], F.struct("day", "seq")).collect()
+    want = {}
+    for r in rows:
+        if r[0] not in want or (r[1], r[2]) > (want[r[0]][1], want[r[0]][2]):
+            want[r[0]] = r
+    assert sorted(tuple(r) for r in got) == sorted(want.values())
+    assert latest_rows(df, ["key"], "day").columns == ["key", "day", "seq", "value"]
