@@ -37,6 +37,32 @@ def round_half_even(x, places: int) -> Column:
     return F.bround(col(x), places)
 
 
+def round_double_exact(x, places: int) -> Column:
+    """Round a double half-even by its exact binary value, as Python's
+    ``round`` does (``bround`` rounds the shortest decimal form instead, so
+    40.149999999999998578... written "40.15" would go up).
+
+    ``x * 10**places`` is split into the rounded product and its exact error
+    (Dekker's product with a Veltkamp split; exact for places <= 3 and
+    |x| < 2**40). The product's fraction settles the rounding unless it is
+    exactly one half, where the error's sign decides and a zero error is a
+    true tie that goes to the even neighbour.
+    """
+    x = col(x)
+    scale = float(10 ** places)
+    p = x * F.lit(scale)
+    c = F.lit(134217729.0) * x  # 2**27 + 1
+    hi = c - (c - x)
+    lo = x - hi
+    err = (hi * F.lit(scale) - p) + lo * F.lit(scale)
+    f = F.floor(p)
+    frac = p - f
+    up = F.when(frac > 0.5, True).when(frac < 0.5, False) \
+        .when(err > 0, True).when(err < 0, False).otherwise(f % 2 != 0)
+    out = (f + F.when(up, 1).otherwise(0)).cast("double") / F.lit(scale)
+    return F.when(x.isNull() | F.isnan(x), x).otherwise(out)
+
+
 def nan_to_null(x) -> Column:
     x = col(x)
     return F.when(~F.isnan(x), x)

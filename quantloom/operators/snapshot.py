@@ -21,7 +21,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quantloom import config
-from quantloom.functions.columns import clip, ret, round_half_even, symbol_window, trailing
+from quantloom.functions.columns import (
+    clip, ret, round_double_exact, round_half_even, symbol_window, trailing,
+)
 
 
 def W():
@@ -218,17 +220,52 @@ def macd_state_by_fold(bars: DataFrame, fast: int = 12, slow: int = 26,
     return b.drop("_closes", "_ema")
 
 
+EXACT = "decimal(38,0)"
+
+
+def _exact_band_cents(s: Column, d: Column, n: int, k: float, sign: int) -> Column:
+    """``mean + sign * k * sd`` of n closes, rounded half-even to cents,
+    exactly: with closes in price units, ``s`` the sum and ``d = n * (sum of
+    squares) - s^2``, the band is ``(s + sign * k * sqrt(d)) / n`` units. A
+    double gives the candidate cent; the comparison with the half cent above
+    it is settled in integers by squaring, so true ties round to even."""
+    per_cent = n * PRICE_UNITS // 100
+    approx = (s.cast("double") + F.lit(sign * k) * F.sqrt(d.cast("double"))) / F.lit(float(per_cent))
+    cents = F.floor(approx).cast(EXACT)
+    half = (F.lit(2) * cents + F.lit(1)) * F.lit(per_cent // 2)
+    k2 = k * k
+    k2d = (F.lit(int(k2)) if k2 == int(k2) else F.lit(k2).cast("decimal(20,8)")) * d
+    if sign > 0:
+        gap = half - s  # band > half  <=>  k*sqrt(d) > gap
+        cmp = F.when(gap < 0, 1).otherwise(F.signum(k2d - gap * gap))
+    else:
+        gap = s - half  # band > half  <=>  gap > k*sqrt(d)
+        cmp = F.when(gap < 0, -1).otherwise(F.signum(gap * gap - k2d))
+    even = F.when(cents % 2 == 0, cents).otherwise(cents + 1)
+    rounded = F.when(cmp > 0, cents + 1).when(cmp < 0, cents).otherwise(even)
+    return rounded.cast("double") / F.lit(100.0)
+
+
 def bollinger(bars: DataFrame, n: int = 20, k: float = 2.0) -> DataFrame:
+    """Bands ``mean +- k * population sd`` of the last n closes, rounded
+    half-even to cents, and the close's position between them (share of the
+    band width in percent, from the rounded bands, in doubles, rounded to one
+    place).
+    The bands are exact, so a band on a half cent always rounds to even
+    whatever the floating-point order of a sum."""
     frame = trailing(W(), n)
-    mid = exact_mean_close(n).cast("double")
-    sd = F.stddev_pop("close").over(frame)
+    units = close_units().cast(EXACT)
+    b = bars.withColumns({"_s": F.sum(units).over(frame), "_q": F.sum(units * units).over(frame)})
+    s_, d = F.col("_s"), F.lit(n) * F.col("_q") - F.col("_s") * F.col("_s")
     ok = full_frame("close", n)
-    b = bars.withColumns({"upper": F.when(ok, round_half_even(mid + F.lit(k) * sd, 2)),
-                          "lower": F.when(ok, round_half_even(mid - F.lit(k) * sd, 2))})
+    b = b.withColumns({"upper": F.when(ok, _exact_band_cents(s_, d, n, k, 1)),
+                       "lower": F.when(ok, _exact_band_cents(s_, d, n, k, -1))})
     u, lo = F.col("upper"), F.col("lower")
+    # The share of the band is taken first, then scaled to percent, and the
+    # double is rounded half-even by its exact binary value.
     pos = F.when(u == lo, F.lit(50.0)).otherwise(
-        round_half_even(F.lit(100.0) * (F.col("close") - lo) / (u - lo), 1))
-    return b.withColumn("position", F.when(ok, pos))
+        round_double_exact((F.col("close") - lo) / (u - lo) * F.lit(100.0), 1))
+    return b.withColumn("position", F.when(ok, pos)).drop("_s", "_q")
 
 
 def ma_signals(bars: DataFrame, periods=None) -> DataFrame:

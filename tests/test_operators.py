@@ -304,3 +304,35 @@ def test_latest_rows_equals_brute_force(spark):
             want[r[0]] = r
     assert sorted(tuple(r) for r in got) == sorted(want.values())
     assert latest_rows(df, ["key"], "day").columns == ["key", "day", "seq", "value"]
+
+
+# ---------------------------------------------------------------- exact rounding
+
+def test_round_double_exact_equals_python_round(spark):
+    import struct
+    from quantloom.functions.columns import round_double_exact
+    rng = random.Random(11)
+    vals = [40.15, 60.35, 105.25, 96.75, -234.75, 2.675, 0.0, -0.05, None, float("nan")]
+    for _ in range(3000):
+        t = (rng.randrange(-10**6, 10**6) + 0.5) / 10 ** rng.choice([1, 2])
+        bits = struct.unpack("<q", struct.pack("<d", t))[0]
+        # The tie itself and its one-ulp neighbours on both sides.
+        vals += [t] + [struct.unpack("<d", struct.pack("<q", bits + d))[0] for d in (-1, 1)]
+    df = spark.createDataFrame([(v,) for v in vals], "x double")
+    for places in (1, 2):
+        for r in df.select("x", round_double_exact("x", places).alias("r")).collect():
+            if r.x is None or math.isnan(r.x):
+                assert r.r is None or math.isnan(r.r)
+            else:
+                assert r.r == round(r.x, places), (r.x, places)
+
+
+def test_bollinger_bands_round_true_half_cent_ties_to_even(spark):
+    # Ten closes of 10.00 and ten of 10.03: mid 10.015, sd 0.015, so the bands
+    # are exactly 10.045 and 9.985, which round half-even to 10.04 and 9.98.
+    closes = [10.00, 10.03] * 10
+    rows = [("s", dt.date(2024, 1, 1) + dt.timedelta(days=i), c) for i, c in enumerate(closes)]
+    df = spark.createDataFrame(rows, "symbol string, date date, close double")
+    last = sn.bollinger(df).orderBy(F.col("date").desc()).first()
+    assert (last["upper"], last["lower"]) == (10.04, 9.98)
+    assert last["position"] == round((10.03 - 9.98) / (10.04 - 9.98) * 100, 1)
