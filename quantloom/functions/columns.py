@@ -43,8 +43,9 @@ def round_double_exact(x, places: int) -> Column:
     40.149999999999998578... written "40.15" would go up).
 
     ``x * 10**places`` is split into the rounded product and its exact error
-    (Dekker's product with a Veltkamp split; exact for places <= 3 and
-    |x| < 2**40). The product's fraction settles the rounding unless it is
+    (Dekker's product with a Veltkamp split; exact for places <= 6, whose
+    powers of ten have at most 14 significant bits, while |x * 10**places|
+    < 2**52). The product's fraction settles the rounding unless it is
     exactly one half, where the error's sign decides and a zero error is a
     true tie that goes to the even neighbour.
     """
