@@ -254,10 +254,22 @@ def bollinger(bars: DataFrame, n: int = 20, k: float = 2.0) -> DataFrame:
     The bands are exact, so a band on a half cent always rounds to even
     whatever the floating-point order of a sum."""
     frame = trailing(W(), n)
-    units = close_units().cast(EXACT)
-    b = bars.withColumns({"_s": F.sum(units).over(frame), "_q": F.sum(units * units).over(frame)})
-    s_, d = F.col("_s"), F.lit(n) * F.col("_q") - F.col("_s") * F.col("_s")
+    # The sum of squares needs 128 bits; each close (in price units, below
+    # 2**53) is split as h * 2**26 + l, so c^2 = h^2 * 2**52 + 2hl * 2**26 +
+    # l^2 and all three window sums stay in longs. Only the per-row
+    # combination uses decimals.
+    units = close_units()
+    hi_, lo_ = F.shiftright("_u", 26), F.col("_u").bitwiseAND(F.lit((1 << 26) - 1))
+    b = bars.withColumn("_u", units).withColumns({
+        "_s": F.sum("_u").over(frame),
+        "_hh": F.sum(hi_ * hi_).over(frame),
+        "_hl": F.sum(F.lit(2) * hi_ * lo_).over(frame),
+        "_ll": F.sum(lo_ * lo_).over(frame)})
+    q = (F.col("_hh").cast(EXACT) * F.lit(1 << 52) + F.col("_hl").cast(EXACT) * F.lit(1 << 26)
+         + F.col("_ll").cast(EXACT))
     ok = full_frame("close", n)
+    b = b.withColumn("_d", F.when(ok, F.lit(n) * q - F.col("_s").cast(EXACT) * F.col("_s").cast(EXACT)))
+    s_, d = F.col("_s").cast(EXACT), F.col("_d")
     b = b.withColumns({"upper": F.when(ok, _exact_band_cents(s_, d, n, k, 1)),
                        "lower": F.when(ok, _exact_band_cents(s_, d, n, k, -1))})
     u, lo = F.col("upper"), F.col("lower")
@@ -265,7 +277,7 @@ def bollinger(bars: DataFrame, n: int = 20, k: float = 2.0) -> DataFrame:
     # double is rounded half-even by its exact binary value.
     pos = F.when(u == lo, F.lit(50.0)).otherwise(
         round_double_exact((F.col("close") - lo) / (u - lo) * F.lit(100.0), 1))
-    return b.withColumn("position", F.when(ok, pos)).drop("_s", "_q")
+    return b.withColumn("position", F.when(ok, pos)).drop("_u", "_s", "_hh", "_hl", "_ll", "_d")
 
 
 def ma_signals(bars: DataFrame, periods=None) -> DataFrame:
