@@ -125,3 +125,15 @@ def next_day_targets(spark, root):
 def weekly_targets(spark, root):
     return _indicator(spark, root, ind.weekly_targets,
                       ["target_weekly_return", "target_weekly_direction"])
+
+
+def weekend_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Weekend-dated bars that the bar store sets aside, with the reason."""
+    return src.weekend_bars(Tables(spark, root).price_bars).select(
+        "symbol", "date", "bar_time", *src.PRICE_COLS, "ingested_at", "reason")
+
+
+def rejected_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh responses that give no bars: broken JSON, an error body
+    without values, or an empty values array."""
+    return src.rejected_payloads(Tables(spark, root).quote_payloads)

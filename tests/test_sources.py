@@ -1,8 +1,10 @@
-"""Parsing of landed news search responses."""
+"""Sources: parsing landed news search responses, and the bars and refresh
+responses that the bar store sets aside."""
 
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from quantloom.operators import news as nw
@@ -68,3 +70,43 @@ def test_parsed_articles_feed_the_pool(spark):
     # the headline deduplication.
     assert sorted((r["query"], r["position"]) for r in pool) == [
         ("geopolitical", 0), ("gold price", 0), ("gold price", 1)]
+
+
+def _reason(body):
+    """Why a refresh response gives no bars, or None when it gives bars;
+    'unknown' for layouts the rule below does not decide."""
+    try:
+        doc = json.loads(body)
+    except (TypeError, ValueError):
+        return "broken_json"
+    if not isinstance(doc, dict):
+        return "broken_json"
+    values = doc.get("values")
+    if values is None:
+        return "error_response"
+    if isinstance(values, list):
+        return "empty_values" if not values else None
+    return "unknown"
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_set_aside_rows_equal_brute_force(spark, data_dir, folder):
+    import os
+    import pandas as pd
+    from quantloom.plans import prices
+    root = os.path.join(data_dir, folder)
+    bars = pd.read_parquet(os.path.join(root, "price_bars.parquet"))
+    weekend = bars[pd.to_datetime(bars["bar_time"]).dt.dayofweek >= 5]
+    got = prices.weekend_bars(spark, root).toPandas()
+    assert sorted(zip(got["symbol"], got["bar_time"].astype(str))) == sorted(
+        zip(weekend["symbol"], weekend["bar_time"].astype(str)))
+    assert set(got["reason"]) <= {"weekend_date"}
+
+    payloads = pd.read_parquet(os.path.join(root, "quote_payloads.parquet"))
+    want = {(i, r) for i, r in zip(payloads["payload_id"], map(_reason, payloads["payload"]))
+            if r is not None and r != "unknown"}
+    decided = {i for i, r in zip(payloads["payload_id"], map(_reason, payloads["payload"]))
+               if r != "unknown"}
+    rejected = prices.rejected_payloads(spark, root).toPandas()
+    got = {(i, r) for i, r in zip(rejected["payload_id"], rejected["reason"]) if i in decided}
+    assert got == want
