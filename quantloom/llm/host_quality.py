@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quantloom.llm import wordscan
-from quantloom.llm.tables import read_table, written
+from quantloom.llm.tables import only_chosen, read_table, text_hash, written
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 SYMBOLS = b"#*$%&|<>"
@@ -117,15 +117,16 @@ def host_verdicts(failures: DataFrame, limit: float) -> DataFrame:
 
 def judge_documents(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
                     host: str = "source", host_limit: float = 0.05) -> DataFrame:
-    """One row per document row: its id, the measures, ``base_failed``,
-    ``weak_failed``, the host's record and ``kept``.
+    """One row per document row: its id and ``text_hash``, the measures,
+    ``base_failed``, ``weak_failed``, the host's record and ``kept``.
 
     A null or empty text has no words and fails the base rule. Documents
     without a host share one record. Repeated rows are judged one by one and
     all count in the record. A host needs fewer than ``host_limit`` failures per
     document to be trusted. Other columns are not read.
     """
-    rows = written(with_measures(docs, text, [F.col(id_col), F.col(host).alias("_host")])
+    rows = written(with_measures(docs, text, [F.col(id_col), F.col(host).alias("_host"),
+                                               text_hash(text).alias("text_hash")])
                    .withColumn("base_failed", base_failed())
                    .withColumn("weak_failed", weak_failed()), "document_measures")
     verdicts = host_verdicts(rows.select(F.col("_host").alias("host"),
@@ -136,6 +137,11 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
         "kept", ~F.col("base_failed") & ~(F.col("weak_failed") & F.col("host_distrusted")))
 
 
+def good_documents(docs: DataFrame, id_col: str = "doc_id", text: str = "text", **options) -> DataFrame:
+    """The documents that pass, with all their columns."""
+    return only_chosen(docs, judge_documents(docs, id_col, text, **options).filter("kept"), id_col, text)
+
+
 def judged_documents(spark: SparkSession, root: str) -> DataFrame:
     """Job: the quality verdict on every document."""
     return judge_documents(read_table(spark, root, "documents"))

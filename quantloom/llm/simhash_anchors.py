@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from quantloom.llm import wordscan
 from quantloom.llm.components import connected_components
-from quantloom.llm.tables import read_table, written
+from quantloom.llm.tables import only_chosen, read_table, text_hash, written
 
 SEED = 42
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
@@ -55,17 +55,19 @@ def fingerprint(text: bytes, words: int) -> int:
 
 
 def with_fingerprints(docs: DataFrame, id_col: str, text: str, words: int) -> DataFrame:
-    """``id`` and ``fp``, the fingerprint as a signed 64-bit integer."""
+    """``id``, ``text_hash`` and ``fp``, the fingerprint as a signed 64-bit integer."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, cuts = wordscan.buffers(batch.column(1))
+            data, cuts = wordscan.buffers(batch.column(2))
             raw = memoryview(data)
             fps = np.array([fingerprint(bytes(raw[a:b]), words) for a, b in zip(cuts[:-1], cuts[1:], strict=True)],
                            dtype=np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(fps.view(np.int64))], ["id", "fp"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(fps.view(np.int64))],
+                                                 ["id", "text_hash", "fp"])
 
-    return (docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text).alias("text"))
-            .mapInArrow(scan, "id bigint, fp bigint"))
+    return (docs.select(F.col(id_col).cast("bigint").alias("id"), text_hash(text).alias("text_hash"),
+                        F.col(text).alias("text"))
+            .mapInArrow(scan, "id bigint, text_hash bigint, fp bigint"))
 
 
 def _syndrome(half: np.ndarray) -> np.ndarray:
@@ -172,7 +174,7 @@ def _compared(bits: int):
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
                     words: int = 3, bits: int = 3) -> DataFrame:
-    """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` per row.
+    """The id, ``fingerprint`` (16 hex digits), ``component_id`` and ``text_hash`` of each row.
 
     Documents whose fingerprints differ in at most ``bits`` (3 at most) bits are
     linked; ``component_id`` is the smallest id that links lead to, its own
@@ -193,7 +195,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
              .select(F.col("fp").alias("_fp"), F.coalesce("component", "node").alias("component_id")))
     return (rows.join(named, F.col("fp") == F.col("_fp"), "left")
             .select(F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
-                    "component_id"))
+                    "component_id", "text_hash"))
+
+
+def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text", **options) -> DataFrame:
+    """The document with the smallest id of each component, with all its columns."""
+    found = near_duplicates(docs, id_col, text, **options)
+    return only_chosen(docs, found.filter(F.col(id_col).eqNullSafe(F.col("component_id"))), id_col, text)
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:

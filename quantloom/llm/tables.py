@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quantloom.session import run_path
 
@@ -22,3 +23,15 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = run_path(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def text_hash(text: str) -> Column:
+    """Tells apart the texts of rows that share an id; a null text is empty."""
+    return F.xxhash64(F.coalesce(F.col(text), F.lit("")))
+
+
+def only_chosen(docs: DataFrame, chosen: DataFrame, id_col: str, text: str) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose id and text hash are
+    in ``chosen`` (columns ``id_col`` and ``text_hash``)."""
+    keys = chosen.select(F.col(id_col).alias("_id"), F.col("text_hash").alias("_hash"))
+    return docs.join(keys, docs[id_col].eqNullSafe(F.col("_id")) & (text_hash(text) == F.col("_hash")), "left_semi")
