@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quantloom.llm import tokens
 from quantloom.llm.ordering import add_range_offsets
-from quantloom.llm.tables import read_table
+from quantloom.llm.tables import read_table, written
 from quantloom.session import run_path
 
 LAYOUT = {
@@ -78,7 +78,8 @@ def tokenized_documents(spark: SparkSession, root: str, tokenizer_dir: str | Non
     path = run_path(spark, "token_files")
     write_tokens(read_table(spark, root, "documents"), path,
                  tokens.vocabulary("byte_bpe_50k.json", tokenizer_dir), end_id=0, keeps_space=True)
-    read = (spark.read.parquet(path).select("doc_id", "shard", "ids")
-            .mapInArrow(_checksums, "doc_id bigint, shard int, n_tokens bigint, ids_crc32 bigint"))
+    read = written(spark.read.parquet(path).select("doc_id", "shard", "ids")
+                   .mapInArrow(_checksums, "doc_id bigint, shard int, n_tokens bigint, ids_crc32 bigint"),
+                   "token_checksums")
     return (add_range_offsets(read, "shard", ["doc_id"], "n_tokens", "start")
             .select("doc_id", "start", "n_tokens", "ids_crc32"))

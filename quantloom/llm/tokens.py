@@ -13,6 +13,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,8 @@ from quantloom.llm import wordscan
 
 #: Words a worker remembers before it starts afresh, about 40 bytes each.
 KNOWN_WORDS = 4_000_000
+#: How byte-level vocabularies write a space.
+SPACE_SIGN = "\u0120"
 _RARE_SPACE = re.compile(rb"[\x1c-\x1f]|\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]"
                          rb"|\xe2\x81\x9f|\xe3\x80\x80")
 
@@ -51,11 +54,28 @@ class Encoder:
         self.first, self.length = np.array([0]), np.array([1])  # where each word's ids lie; word 0 is the end
         self.hashes, self.word = np.zeros(0, np.uint64), np.zeros(0, np.int64)  # sorted by hash
 
+    def _ids_of(self, words: list[str]) -> list[list[int]]:
+        """Plain ASCII words are not split any further, so they can go straight
+        to the merges, in the form that the vocabulary gives them."""
+        merge, spaced = self.model.model.tokenize, self.keeps_space
+        found: list = [None] * len(words)
+        rest = []
+        for i, word in enumerate(words):
+            if word.isascii() and (word[1:] if spaced and word[0] == " " else word).isalpha():
+                found[i] = [t.id for t in merge(word.replace(" ", SPACE_SIGN) if spaced else word.lower())]
+            else:
+                rest.append(i)
+        for lo in range(0, len(rest), 10_000):
+            part = rest[lo:lo + 10_000]
+            for i, e in zip(part, self.model.encode_batch_fast([words[i] for i in part], add_special_tokens=False),
+                            strict=True):
+                found[i] = e.ids
+        return found
+
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        found = [e.ids for i in range(0, len(words), 10_000)
-                 for e in self.model.encode_batch_fast(words[i:i + 10_000], add_special_tokens=False)]
+        found = self._ids_of(words)
         length = np.fromiter(map(len, found), np.int64, len(found))
-        flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(length.sum()))
+        flat = np.fromiter(chain.from_iterable(found), np.uint32, int(length.sum()))
         new = np.arange(len(self.first), len(self.first) + len(found))
         self.first = np.concatenate((self.first, len(self.ids) + np.cumsum(length) - length))
         self.length = np.concatenate((self.length, length))
