@@ -6,12 +6,6 @@ pass other values to the operators instead of editing code.
 
 from __future__ import annotations
 
-# The ten core market series: the main target (gold) and its context.
-CORE_SYMBOLS = [
-    "gold_spot", "silver_spot", "dxy", "eurusd", "usdjpy",
-    "usdchf", "spx", "nasdaq", "vix", "crude_oil",
-]
-
 # The ten named rate series kept side by side in the wide rates table.
 RATE_SERIES = [
     "us_2y_yield", "us_5y_yield", "us_10y_yield", "us_30y_yield",

@@ -152,5 +152,8 @@ def with_full_history_ema(df, x: str, span: int, out: str,
     decay = F.exp(F.col(q) * F.lit(log_b))  # (1-a)^q
     num = decay * F.coalesce(F.col(pn), F.lit(0.0)) + decay * F.lit(beta) * F.coalesce(tn, F.lit(0.0))
     den = decay * F.coalesce(F.col(pd_), F.lit(0.0)) + decay * F.lit(beta) * F.coalesce(td, F.lit(0.0))
-    df = df.withColumn(out, F.when(den > 0, num / den))
+    # Without a new value both sums only shrink alike, so the average stays. It
+    # is carried, as blocks that hold no value do not reach further back.
+    df = df.withColumn(out, F.last(F.when(xv.isNotNull() & (den > 0), num / den), ignorenulls=True)
+                       .over(running(wsym)))
     return df.drop(blk, q, pn, pd_)

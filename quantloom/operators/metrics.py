@@ -139,12 +139,14 @@ def correlation_aggs() -> list[Column]:
     both = m.isNotNull() & _r().isNotNull()
     mm, rr = F.when(both, m), F.when(both, _r())
     return [F.count_if(both).alias("_pairs"), F.covar_pop(mm, rr).alias("_cov"),
-            F.stddev_pop(mm).alias("_sm"), F.stddev_pop(rr).alias("_sr")]
+            F.stddev_pop(mm).alias("_sm"), F.stddev_pop(rr).alias("_sr"),
+            # Deviations merged from several tasks need not come out as 0.
+            ((F.min(mm) == F.max(mm)) | (F.min(rr) == F.max(rr))).alias("_constant")]
 
 
 def correlation_column() -> Column:
     corr = safe_div(F.col("_cov"), F.col("_sm") * F.col("_sr"))
-    return F.when(F.col("_pairs") <= 2, F.lit(0.0)).otherwise(corr).alias("move_correlation")
+    return F.when(F.col("_pairs") <= 2, F.lit(0.0)).when(~F.col("_constant"), corr).alias("move_correlation")
 
 
 def move_correlation(preds: DataFrame, keys: list[str] = KEYS) -> DataFrame:

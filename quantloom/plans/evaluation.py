@@ -11,7 +11,7 @@ from quantloom.operators import alignment as al
 from quantloom.operators import metrics as m
 from quantloom.operators import scoring as sc
 from quantloom.operators import signals as sg
-from quantloom.session import table_path
+from quantloom.session import checkpointed, table_path
 from quantloom.sources import bars as src
 from quantloom.sources.tables import Tables
 
@@ -76,7 +76,7 @@ def export_report(folds: DataFrame, summary: DataFrame, path: str,
 
 def fold_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Per-fold metrics of the prediction log, exported as the fold report."""
-    folds = m.fold_metrics(_preds(spark, root)).checkpoint(eager=True)
+    folds = checkpointed(m.fold_metrics(_preds(spark, root)))
     summary = m.fold_summary(folds)
     export_report(folds, summary, table_path(spark, "backtest_report", root),
                   {"predictions": "prediction_log", "call_threshold": 0.5,

@@ -28,6 +28,12 @@ KEY = ["symbol", "date"]
 PROFILE = "fast"
 
 
+def complete_features(spark: SparkSession, root: str) -> DataFrame:
+    """All complete rows of the stored feature table, the newest day of each
+    symbol included, which has no outcome yet: the rows to score."""
+    return load_features(spark, root).dropna(subset=ft.BASE_FEATURES)
+
+
 def labelled_features(spark: SparkSession, root: str) -> DataFrame:
     """Complete, labelled rows of the stored feature table (built when
     missing), so model jobs start from a written table, not a long lineage."""
@@ -35,8 +41,9 @@ def labelled_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def split(spark: SparkSession, root: str, train_end: str | None = None):
-    rows = labelled_features(spark, root).persist()
-    train, test, end = ens.time_split(rows, train_end)
+    """All complete rows, and their labelled ones before and after the split."""
+    rows = complete_features(spark, root).persist()
+    train, test, end = ens.time_split(ens.labelled_rows(rows, ft.BASE_FEATURES, ft.TARGETS), train_end)
     return rows, train, test, end
 
 
@@ -132,7 +139,7 @@ def feature_contributions(spark: SparkSession, root: str) -> DataFrame:
     """TreeSHAP contributions of the first boosted direction model toward an
     up day, for every feature row."""
     bundle = stored_bundle(spark, root)
-    rows = labelled_features(spark, root)
+    rows = complete_features(spark, root)
     c = shap.contributions(rows, bundle.members["gbt_a"], bundle.features, KEY)
     names = F.array(*[F.lit(f) for f in bundle.features])
     return c.select(*KEY, "base_value", "log_odds",
@@ -141,7 +148,7 @@ def feature_contributions(spark: SparkSession, root: str) -> DataFrame:
 
 def top_drivers(spark: SparkSession, root: str) -> DataFrame:
     bundle = stored_bundle(spark, root)
-    rows = labelled_features(spark, root)
+    rows = complete_features(spark, root)
     c = shap.contributions(rows, bundle.members["gbt_a"], bundle.features, KEY)
     return sc.top_drivers(shap.as_columns(c, bundle.features, KEY), bundle.features, 5, KEY)
 
@@ -168,7 +175,7 @@ def signal_records(bundle: ens.Bundle, rows: DataFrame) -> DataFrame:
 
 def score_signals(spark: SparkSession, root: str) -> DataFrame:
     """Score every feature row with the stored models into signal records."""
-    return signal_records(stored_bundle(spark, root), labelled_features(spark, root))
+    return signal_records(stored_bundle(spark, root), complete_features(spark, root))
 
 
 def two_horizon_predictions(spark: SparkSession, root: str):

@@ -41,11 +41,17 @@ def export_signals(spark: SparkSession, root: str) -> DataFrame:
     """One JSON document per merged signal, in a folder per signal date;
     only the dates being exported are replaced."""
     rows = merged_signals(spark, root).select(*EXPORT_COLS)
-    path = table_path(spark, "signal_documents", root)
-    overwrite_partitions(rows.repartition("signal_date"), path, ["signal_date"], fmt="json")
+    write_documents(rows, table_path(spark, "signal_documents", root))
     return rows
 
 
+def write_documents(rows: DataFrame, path: str) -> None:
+    """Every column goes into each document, NULLs and the date included."""
+    document = F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"})
+    documents = rows.select(document.alias("value"), F.col("signal_date").alias("date"))
+    overwrite_partitions(documents.repartition("date"), path, ["date"], fmt="text")
+
+
 def settle_signals(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     settled = sg.settle_signals(t.signal_history, src.bar_store(t.price_bars))

@@ -14,7 +14,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 STORAGE_CONF = "quantloom.storage.dir"
 
@@ -64,7 +64,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def storage_root(spark: SparkSession) -> str:
     root = spark.conf.get(STORAGE_CONF, None)
     if root:
-        return root.rstrip("/")
+        root = root.rstrip("/")
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(f"{root}/checkpoints")
+        return root
     return checkpoint_dir(spark).rstrip("/") + "/quantloom"
 
 
@@ -73,11 +76,18 @@ def table_path(spark: SparkSession, name: str, source: str | None = None) -> str
     live apart, keyed by a short hash of the input folder."""
     path = f"{storage_root(spark)}/{name}"
     if source is not None:
-        tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+        tag = hashlib.sha1((source if "://" in source else os.path.abspath(source)).encode()).hexdigest()[:12]
         path = f"{path}/src={tag}"
     return path
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """A reliable checkpoint, below the storage folder unless the session has
+    a place for checkpoints of its own."""
+    storage_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def run_path(spark: SparkSession, name: str) -> str:
     """A new, never reused folder for one run's intermediate output."""
     return f"{storage_root(spark)}/runs/{name}/{uuid.uuid4().hex}"

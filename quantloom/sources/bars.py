@@ -79,7 +79,7 @@ def parse_quote_payloads(payloads: DataFrame) -> DataFrame:
                     F.explode("j.values").alias("v")))
     bars = rows.select(
         "symbol", "requested_at", "payload_id",
-        F.to_date(F.substring(F.col("v.datetime"), 1, 10)).alias("date"),
+        F.substring(F.col("v.datetime"), 1, 10).try_cast("date").alias("date"),
         *[decimal_or_null(F.col(f"v.{c}")).alias(c) for c in PRICE_COLS])
     newest = F.max_by(F.struct(*PRICE_COLS, "requested_at", "payload_id"),
                       F.struct("requested_at", "payload_id"))

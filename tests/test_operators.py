@@ -71,13 +71,14 @@ def test_confidence_labels(spark):
 
 # ---------------------------------------------------------------- news
 
-# Headlines below are made up for the test.
+# Headlines below are made up for the test. Topic scores are keywords found over
+# keywords listed; tone counts positive against negative words.
 HEADLINES = [
-    ("Gold prices surge on falling real yields", {"gold": 2 / 7}, 1.0, 0.0),
-    ("Military tensions escalate as sanctions imposed", {"geopolitical": 3 / 9}, 0.0, 0.0),
-    ("Federal Reserve signals rate cut at next FOMC meeting", {"fed": 4 / 8}, 0.0, -1.0),
-    ("Markets rally strongly with major gains across sectors", {}, 1.0, 0.0),
-    ("Markets crash as panic selling leads to sharp decline", {"risk_off": 1 / 6}, -1.0, 0.0),
+    ("Bullion could soar after the mine closures", {"gold": 1 / 7}, 1.0, 0.0),
+    ("Missile test renews nuclear worries near the strait", {"geopolitical": 2 / 9}, 0.0, 0.0),
+    ("Powell says monetary policy may pause this autumn", {"fed": 2 / 8}, 0.0, -1.0),
+    ("Exports boom while wages gain pace", {}, 1.0, 0.0),
+    ("Flight to safety and panic follow the slump", {"risk_off": 2 / 6}, -1.0, 0.0),
 ]
 
 
@@ -148,15 +149,11 @@ def test_rsi_bounds_and_warmup(spark):
     assert all(0 <= v <= 100 for v in values[13:] if v is not None)
 
 
-def test_atr_positive_after_warmup(spark):
-    rng = random.Random(3)
-    n = 50
-    highs = [rng.uniform(101, 105) for _ in range(n)]
-    lows = [rng.uniform(95, 99) for _ in range(n)]
-    closes = [rng.uniform(98, 103) for _ in range(n)]
-    out = ind.atr(bars_frame(spark, closes, highs=highs, lows=lows)).orderBy("date").collect()
+def test_atr_of_a_constant_range(spark):
+    # Every bar spans 5 around a close of 50.
+    out = ind.atr(bars_frame(spark, [50.0] * 20, highs=[53.0] * 20, lows=[48.0] * 20)).orderBy("date").collect()
     assert [r["atr_14"] for r in out[:13]] == [None] * 13
-    assert all(r["atr_14"] > 0 for r in out[13:])
+    assert [r["atr_14"] for r in out[13:]] == [pytest.approx(0.1)] * 7
 
 
 def test_rising_closes(spark):
@@ -336,3 +333,46 @@ def test_bollinger_bands_round_true_half_cent_ties_to_even(spark):
     last = sn.bollinger(df).orderBy(F.col("date").desc()).first()
     assert (last["upper"], last["lower"]) == (10.04, 9.98)
     assert last["position"] == round((10.03 - 9.98) / (10.04 - 9.98) * 100, 1)
+
+
+# ---------------------------------------------------------------- robustness
+
+@pytest.mark.parametrize("missing, slope_input", [(201, -0.1392971), (277, -0.1903576)])
+def test_macd_survives_long_gaps(spark, missing, slope_input):
+    from quantloom.functions.columns import with_full_history_ema
+
+    closes = [100.0 + i % 7 if i < 553 - missing else None for i in range(553)]
+    df = spark.createDataFrame([("a", i, i, c) for i, c in enumerate(closes)],
+                               "symbol string, date int, _rn int, close double")
+    df = with_full_history_ema(with_full_history_ema(df, "close", 12, "fast"), "close", 26, "slow")
+    row = df.filter("date = 552").first()
+    assert row["fast"] - row["slow"] == pytest.approx(slope_input, abs=1e-7)
+
+
+def test_correlation_with_a_constant_side_is_null(spark):
+    from quantloom.operators import metrics
+
+    rows = [(f"s{i % 40}", 1, 0.1 + (i % 40) / 7, (i * 37 % 101) / 1000) for i in range(4000)]
+    preds = (spark.createDataFrame(rows, "symbol string, fold int, expected_move double, target_return double")
+             .repartition(7))
+    assert metrics.move_correlation(preds).filter("move_correlation is not null").count() == 0
+
+
+def test_signal_documents_hold_every_field(spark, tmp_path):
+    import json
+
+    from quantloom.plans.signals import write_documents
+
+    rows = spark.createDataFrame([("a", dt.date(2024, 5, 6), None)], "symbol string, signal_date date, bias_score double")
+    write_documents(rows, str(tmp_path / "docs"))
+    text = spark.read.text(str(tmp_path / "docs" / "date=2024-05-06")).first()["value"]
+    assert json.loads(text) == {"symbol": "a", "signal_date": "2024-05-06", "bias_score": None}
+
+
+def test_malformed_bar_dates_are_left_out(spark):
+    from quantloom.sources import bars
+
+    body = '{"values":[{"datetime":"not a date","close":"1"},{"datetime":"2024-05-06","close":"2"}]}'
+    raw = spark.createDataFrame([(1, "a", dt.datetime(2024, 5, 7), 200, body)],
+                                "payload_id long, symbol string, requested_at timestamp, http_status int, payload string")
+    assert [r["close"] for r in bars.parse_quote_payloads(raw).collect()] == [2.0]
