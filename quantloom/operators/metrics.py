@@ -234,3 +234,21 @@ def fold_summary(folds: DataFrame, metrics: list[str] | None = None,
     return agg.select(*keys, "metric", *[round_half_even(c, 4).alias(c)
                                          for c in ("mean", "std", "min", "max")],
                       F.col("n_folds").cast("bigint").alias("n_folds"))
+
+
+def horizon_agreement(daily: DataFrame, weekly: DataFrame) -> DataFrame:
+    """How often daily and weekly probabilities point the same way, and how
+    often the daily call is then right, per symbol and level: 'agree' for both
+    strictly on one side of 0.5, 'strong' for both beyond 0.6 or 0.4. Levels
+    with too few pairs (10 and 5) are left out."""
+    d, w = F.col("direction_prob"), F.col("weekly_prob")
+    side = lambda low, high: ((d > high) & (w > high)) | ((d < low) & (w < low))
+    hit = ((d > 0.5) == (F.col("target_direction") == 1)).cast("double")
+    levels = [("agree", side(0.5, 0.5), 10), ("strong", side(0.4, 0.6), 5)]
+    pairs = daily.filter("target_direction is not null").join(weekly, ["symbol", "date"])
+    counted = pairs.groupBy("symbol").agg(F.count("*").alias("_all"), *[
+        F.struct(F.lit(name).alias("level"), F.count_if(at).alias("n"), F.avg(F.when(at, hit)).alias("accuracy"),
+                 F.lit(least).alias("least")).alias(name) for name, at, least in levels])
+    return (counted.select("symbol", "_all", F.explode(F.array(*[name for name, _, _ in levels])).alias("v"))
+            .filter("v.n > v.least")
+            .select("symbol", "v.level", "v.n", (F.col("v.n") / F.col("_all")).alias("share"), "v.accuracy"))

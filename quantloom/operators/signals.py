@@ -86,6 +86,24 @@ def settle_signals(signals: DataFrame, bars: DataFrame) -> DataFrame:
          .alias("was_correct"))
 
 
+def with_outcomes(signals: DataFrame, bars: DataFrame) -> DataFrame:
+    """Signals settled with the return of their own day, and the outcome of
+    the day after, which is what they predicted: ``next_return`` and
+    ``next_correct``. Settled signals keep their outcome, and so does a signal
+    whose return is unknown."""
+    w = symbol_window()
+    moves = bars.select("symbol", F.col("date").alias("signal_date"),
+                        (F.try_divide(F.col("close"), F.lag("close").over(w)) - 1.0).alias("_r"),
+                        (F.try_divide(F.lead("close").over(w), F.col("close")) - 1.0).alias("next_return"))
+    open_now = F.col("actual_return").isNull() & F.col("_r").isNotNull()
+    called_up = F.col("direction_probability") > 0.5
+    return (signals.join(moves, KEY, "left").withColumns({
+        "actual_return": F.when(open_now, F.col("_r")).otherwise(F.col("actual_return")),
+        "actual_direction": F.when(open_now, F.col("_r") > 0).otherwise(F.col("actual_direction")),
+        "was_correct": F.when(open_now, called_up == (F.col("_r") > 0)).otherwise(F.col("was_correct")),
+        "next_correct": called_up == (F.col("next_return") > 0)}).drop("_r"))
+
+
 def signal_on(signals: DataFrame, as_of: str, tier: str = "free") -> DataFrame:
     """Signals dated ``as_of`` (one calendar day earlier for the free and
     unknown tiers), with no fallback to another date."""

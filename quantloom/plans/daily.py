@@ -14,22 +14,25 @@ from quantloom.operators import signals as sg
 from quantloom.plans import models as pm
 from quantloom.plans import prices
 from quantloom.plans.signals import write_signals
-from quantloom.session import table_path
-from quantloom.sources.sinks import month_of, replace_keys, table_exists
+from quantloom.session import checkpointed, table_path
+from quantloom.sources.sinks import table_exists
 from quantloom.sources.tables import Tables
 
 
 def signal_scorer(spark: SparkSession, root: str, bundle: ens.Bundle):
-    """A function from a bar store to signal records of every complete
-    target row, with the other inputs (rates, macro, news) from ``root``."""
+    """A function from a bar store to signal records of complete target rows,
+    of every day or only of each symbol's ``newest``, with the other inputs
+    (rates, macro, news) from ``root``."""
     t = Tables(spark, root)
     observations = mc.parse_observations(t.series_observations)
     releases = mc.macro_releases(observations)
     daily = nw.news_sentiment(t.news_articles)
 
-    def score(bars: DataFrame) -> DataFrame:
-        f = ft.build_features(bars, t.instruments, observations, releases, daily)
-        return pm.signal_records(bundle, f.dropna(subset=ft.BASE_FEATURES))
+    def score(bars: DataFrame, newest: bool = False) -> DataFrame:
+        f = ft.build_features(bars, t.instruments, observations, releases, daily).dropna(subset=ft.BASE_FEATURES)
+        if newest:
+            f = checkpointed(latest_rows(f, ["symbol"], "date"))
+        return pm.signal_records(bundle, f)
 
     return score
 
@@ -47,21 +50,15 @@ def daily_signal_job(spark: SparkSession, root: str, as_of: str = "2026-06-30")
         bars = prices.stored_bars(spark, root)
     bars = bars.filter(F.col("date") <= F.lit(as_of).cast("date"))
     bundle = pm.stored_bundle(spark, root)
-    scored = signal_scorer(spark, root, bundle)(bars)
-    latest = scored.groupBy("symbol").agg(F.max("signal_date").alias("signal_date"))
-    fresh = (scored.join(latest, ["symbol", "signal_date"], "left_semi")
-             .withColumn("update_id", F.lit(0).cast("bigint"))
-             .withColumn("scored_at", F.to_timestamp(F.lit(as_of)).cast("timestamp_ntz")))
+    fresh = checkpointed(signal_scorer(spark, root, bundle)(bars, newest=True)
+                         .withColumn("update_id", F.lit(0).cast("bigint"))
+                         .withColumn("scored_at", F.to_timestamp(F.lit(as_of)).cast("timestamp_ntz")))
+    latest = fresh.select(*KEY)
     path = table_path(spark, "signals", root)
     stored = (spark.read.parquet(path).drop("month") if table_exists(spark, path)
               else Tables(spark, root).signal_history)
-    merged = sg.upsert_signals(stored, fresh)
-    if not table_exists(spark, path):
-        write_signals(merged.checkpoint(eager=True), path)
-    else:
-        changed = merged.join(latest, KEY, "left_semi").checkpoint(eager=True)
-        replace_keys(changed, path, KEY, "month", month_of("signal_date"))
-    return spark.read.parquet(path).drop("month").join(latest, KEY, "left_semi")
+    changed = checkpointed(sg.upsert_signals(stored, fresh).join(latest, KEY, "left_semi"))
+    return write_signals(changed, path).join(changed.select(*KEY), KEY, "left_semi")
 
 
 KEY = ["symbol", "signal_date"]

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quantloom import config
+from quantloom.functions.columns import latest_rows
 from quantloom.operators import alignment as al
 from quantloom.operators import metrics as m
 from quantloom.operators import scoring as sc
@@ -101,3 +102,14 @@ def bias_score(spark, root):
 def confidence_score(spark, root):
     p = _preds(spark, root).select("prediction_id", sc.confidence_score().alias("confidence"))
     return p.withColumn("confidence_label", sc.confidence_label("confidence"))
+
+
+def horizon_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """How often the daily and the weekly model agree, from their stored
+    predictions; of repeated ones the newest counts."""
+    t = Tables(spark, root)
+    newest = lambda rows, *cols: latest_rows(rows.select("symbol", "date", "prediction_id", *cols), ["symbol", "date"],
+                                             "prediction_id").drop("prediction_id")
+    daily = newest(t.prediction_log, "direction_prob", "target_direction")
+    weekly = newest(t.weekly_prediction_log, F.col("direction_prob").alias("weekly_prob"))
+    return m.horizon_agreement(daily, weekly)

@@ -217,11 +217,6 @@ def horizon_agreement_report(daily: DataFrame, weekly: DataFrame, keys=("symbol"
         F.when(F.col("strong_n") > 5, F.col("strong_accuracy")).alias("strong_accuracy"))
 
 
-def horizon_agreement(spark: SparkSession, root: str) -> DataFrame:
-    d, w, _, _ = two_horizon_predictions(spark, root)
-    return horizon_agreement_report(d, w)
-
-
 def split_counts(spark: SparkSession, model, features: list[str]) -> DataFrame:
     """Split count per feature of a tree model, from its node table."""
     trees, _ = shap.tree_tables(spark, model)
@@ -265,10 +260,10 @@ def two_horizon_ensemble(spark: SparkSession, root: str) -> DataFrame:
             .withColumn("train_end", F.lit(end).cast("date")))
 
 
-def walk_forward_evaluate(spark: SparkSession, root: str, start: str = config.WALK_FORWARD_START,
-                          parallelism: int = 4) -> DataFrame:
-    """Refit every model for each walk-forward fold and predict its test
-    block; the fold predictions feed the fold metrics and their summary.
+def walk_forward_predictions(spark: SparkSession, root: str, start: str = config.WALK_FORWARD_START,
+                             parallelism: int = 4) -> DataFrame:
+    """Refit every model for each walk-forward fold on the rows before it,
+    predict its test block and write the predictions of all folds as a table.
 
     Fold starts are shared by all instruments, so one pooled fit per fold
     trains on every instrument's earlier rows. The few fold fits run as
@@ -300,4 +295,9 @@ def walk_forward_evaluate(spark: SparkSession, root: str, start: str = config.WA
     preds = preds.join(folds.select("symbol", "fold"), ["symbol", "fold"], "left_semi")
     path = table_path(spark, "walk_forward_predictions", root)
     preds.write.mode("overwrite").partitionBy("fold").parquet(path)
-    return m.fold_metrics(spark.read.parquet(path))
+    return spark.read.parquet(path).select(*preds.columns)
+
+
+def walk_forward_evaluate(spark: SparkSession, root: str, start: str = config.WALK_FORWARD_START) -> DataFrame:
+    """Metrics of every walk-forward fold, from models refitted for it."""
+    return m.fold_metrics(walk_forward_predictions(spark, root, start))

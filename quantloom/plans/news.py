@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
 from quantloom.operators import news as op
-from quantloom.session import table_path
-from quantloom.sources.sinks import month_of, replace_keys
+from quantloom.session import checkpointed, table_path
+from quantloom.sources import news as src
+from quantloom.sources.sinks import month_of, overwrite_partitions, replace_keys, table_exists
 from quantloom.sources.tables import Tables
 
 
@@ -51,3 +54,50 @@ def news_sentiment_job(spark: SparkSession, root: str) -> DataFrame:
     path = table_path(spark, "daily_sentiment", root)
     written = write_daily_sentiment(op.news_sentiment(Tables(spark, root).news_articles), path)
     return written.select(*op.SENTIMENT_COLUMNS)
+
+
+def parse_articles(spark: SparkSession, root: str) -> DataFrame:
+    """Parse landed search responses; write the articles and the responses
+    set aside, with the reason."""
+    payloads = Tables(spark, root).news_payloads
+    path = table_path(spark, "payload_articles", root)
+    src.parse_articles(payloads).write.mode("overwrite").parquet(path + "/articles")
+    src.rejected_searches(payloads).write.mode("overwrite").parquet(path + "/rejected")
+    return spark.read.parquet(path + "/articles")
+
+
+def news_refresh_job(spark: SparkSession, root: str, language: str = "en") -> DataFrame:
+    """Merge landed search responses into the stored articles and bring the
+    daily sentiment up to date.
+
+    The newest response to a search replaces the stored articles of that
+    search. Only months with new responses are rewritten and only their days
+    are scored again. Every run starts from the responses and replaces what
+    they cover, so a run after a stop repeats no article and no day.
+    """
+    t = Tables(spark, root)
+    path = table_path(spark, "refreshed_news", root)
+    stored_at, daily_at = path + "/articles", path + "/daily"
+    payloads = t.news_payloads.filter(F.col("language") == language)
+    src.rejected_searches(payloads).write.mode("overwrite").parquet(path + "/rejected")
+    fresh = checkpointed(src.newest_responses(src.parse_articles(payloads)))
+    days = fresh.select("query_date").distinct()
+
+    month = month_of("query_date")
+    if table_exists(spark, stored_at + "/_SUCCESS"):
+        months = days.select(month.alias("month")).distinct()
+        stored = spark.read.parquet(stored_at).join(months, "month", "left_semi")
+    else:
+        stored = t.news_articles
+    merged = checkpointed(src.replace_searches(stored, fresh).withColumn("month", month))
+    overwrite_partitions(merged, stored_at, ["month"])
+
+    articles = spark.read.parquet(stored_at).select(*src.ARTICLE_COLS)
+    if table_exists(spark, daily_at + "/_SUCCESS"):
+        again = op.news_sentiment(articles.join(days, "query_date", "left_semi"))
+        kept = spark.read.parquet(daily_at).join(days, F.col("date") == F.col("query_date"), "left_anti")
+        daily = checkpointed(kept.unionByName(again))  # a row per day
+    else:
+        daily = op.news_sentiment(articles)
+    daily.coalesce(1).write.mode("overwrite").parquet(daily_at)
+    return spark.read.parquet(daily_at).select(*op.SENTIMENT_COLUMNS)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from quantloom.operators import indicators as ind
 from quantloom.session import table_path
 from quantloom.sources import bars as src
+from quantloom.sources.sinks import table_exists
 from quantloom.sources.tables import Tables
 
 KEY = ["symbol", "date"]
@@ -61,11 +62,9 @@ def refresh_bars(spark: SparkSession, root: str, as_of: str = "2026-06-30",
     """
     path = table_path(spark, "bar_store", root)
     bars_path = path + "/bars"
-    try:
-        stored = spark.read.parquet(bars_path)
-    except Exception:  # first run: build the store
+    if not table_exists(spark, bars_path):  # first run: build the store
         write_bar_store(spark, root, path)
-        stored = spark.read.parquet(bars_path)
+    stored = spark.read.parquet(bars_path)
     fresh = src.parse_quote_payloads(Tables(spark, root).quote_payloads)
     merged = src.merge_increment(stored, fresh, as_of, lookback_days)
     touched_years = fresh.select(F.year("date").alias("year")).distinct()

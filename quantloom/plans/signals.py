@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quantloom.operators import signals as sg
+from quantloom.plans.prices import refresh_bars
 from quantloom.session import table_path
 from quantloom.sources import bars as src
-from quantloom.sources.sinks import month_of, overwrite_partitions
+from quantloom.sources.sinks import month_of, overwrite_partitions, replace_keys
 from quantloom.sources.tables import Tables
 
 SIGNAL_AS_OF = "2026-06-24"
@@ -24,17 +25,27 @@ def merged_signals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_signals(signals: DataFrame, path: str) -> DataFrame:
-    """Write the merged signal table by month of signal date. The merge is
-    a pure function of its inputs and whole months are overwritten, so a
-    restart after a stop writes the same rows again, never a second copy."""
-    signals = signals.withColumn("month", month_of("signal_date"))
-    overwrite_partitions(signals.repartition("month"), path, ["month"])
-    return signals.sparkSession.read.parquet(path).drop("month")
+    """Write rows into the signal table, kept by month of signal date. Stored
+    rows of other signals stay, so jobs that score different days share the
+    table, and a run after a stop writes the same rows again, never a second
+    copy."""
+    return replace_keys(signals, path, sg.KEY, "month", month_of("signal_date")).drop("month")
 
 
 def upsert_signals(spark: SparkSession, root: str) -> DataFrame:
-    written = write_signals(merged_signals(spark, root), table_path(spark, "signals", root))
-    return written.select(*sg.KEY, *sg.PREDICTION_COLS, *sg.ACTUAL_COLS, "updated_at")
+    merged = merged_signals(spark, root)
+    table = write_signals(merged, table_path(spark, "signals", root))
+    return table.join(merged.select(*sg.KEY), sg.KEY, "left_semi").select(
+        *sg.KEY, *sg.PREDICTION_COLS, *sg.ACTUAL_COLS, "updated_at")
+
+
+def evening_settlement_job(spark: SparkSession, root: str, as_of: str = "2026-06-30") -> DataFrame:
+    """After the close: refresh the bars, settle open signals and store them."""
+    settled = sg.with_outcomes(merged_signals(spark, root), refresh_bars(spark, root, as_of))
+    path = table_path(spark, "settled_signals", root)
+    rows = settled.select(*sg.KEY, "direction_probability", *sg.ACTUAL_COLS, "next_return", "next_correct")
+    overwrite_partitions(rows.withColumn("month", month_of("signal_date")).hint("rebalance", "month"), path, ["month"])
+    return spark.read.parquet(path).select(*rows.columns)
 
 
 def export_signals(spark: SparkSession, root: str) -> DataFrame:
@@ -49,7 +60,7 @@ def write_documents(rows: DataFrame, path: str) -> None:
     """Every column goes into each document, NULLs and the date included."""
     document = F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"})
     documents = rows.select(document.alias("value"), F.col("signal_date").alias("date"))
-    overwrite_partitions(documents.repartition("date"), path, ["date"], fmt="text")
+    overwrite_partitions(documents.hint("rebalance", "date"), path, ["date"], fmt="text")
 
 
 def settle_signals(spark: SparkSession, root: str) -> DataFrame:

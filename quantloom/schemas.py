@@ -27,6 +27,9 @@ RAW = {
         "article_id bigint, query string, query_date date, position int, language string, "
         "source_name string, author string, title string, description string, url string, "
         "published_at timestamp_ntz, fetched_at timestamp_ntz"),
+    "news_payloads": (
+        "payload_id bigint, query string, query_date date, language string, fetched_at timestamp_ntz, "
+        "payload string"),
     "event_calendar": (
         "event_id bigint, event_date date, event_time string, event_name string, "
         "event_type string, impact string, description string, source string"),
@@ -51,6 +54,9 @@ RAW = {
         "prediction_id bigint, symbol string, fold int, date date, member_probs array<double>, "
         "direction_prob double, expected_move double, regime_probs array<double>, "
         "regime string, target_direction int, target_return double"),
+    "weekly_prediction_log": (
+        "prediction_id bigint, symbol string, fold int, date date, member_probs array<double>, "
+        "direction_prob double, target_weekly_direction int, target_weekly_return double"),
 }
 
 DAILY_SENTIMENT = (
