@@ -27,10 +27,11 @@ from quantloom.operators.features import regime_labels
 
 SEED = 42
 
-# Learner settings: "reference" mirrors the published ensemble (rounds, depth,
-# learning rate, leaf sizes); "fast" keeps the same structure with fewer trees.
+# Learner settings: "daily" for next-day models, "two_horizon" for the pair of
+# daily and weekly ensembles; "fast" has the same structure with few trees, for
+# trying things out.
 PROFILES = {
-    "reference": {
+    "daily": {
         "regime": dict(numTrees=200, maxDepth=4),
         "logistic_c": 0.1, "logistic_iter": 1000,
         "gbt_a": dict(maxIter=300, maxDepth=5, stepSize=0.03, subsamplingRate=0.8,
@@ -39,6 +40,12 @@ PROFILES = {
         "gbt_b": dict(maxIter=200, maxDepth=4, stepSize=0.05),
         "move": dict(maxIter=300, maxDepth=5, stepSize=0.03),
     },
+    "two_horizon": {
+        "logistic_c": 0.05, "logistic_iter": 1000,
+        "gbt_a": dict(maxIter=500, maxDepth=4, stepSize=0.02, subsamplingRate=0.7, minInstancesPerNode=30),
+        "forest": dict(numTrees=300, maxDepth=5, minInstancesPerNode=15, featureSubsetStrategy="0.6"),
+        "gbt_b": dict(maxIter=500, maxDepth=4, stepSize=0.02, subsamplingRate=0.7, minInstancesPerNode=5),
+    },
     "fast": {
         "regime": dict(numTrees=30, maxDepth=4),
         "logistic_c": 0.1, "logistic_iter": 100,
@@ -118,7 +125,7 @@ class Bundle:
     regime: object | None = None
     regime_labels: list[str] = field(default_factory=list)
     move: object | None = None
-    profile: str = "fast"
+    profile: str = "daily"
     label: str = "target_direction"
 
     def prepare(self, df: DataFrame) -> DataFrame:
@@ -137,7 +144,7 @@ def _classifier(name: str, prof: dict, n_train: int):
     return GBTClassifier(seed=SEED, **prof[name])
 
 
-def fit_bundle(train: DataFrame, feature_cols: list[str], profile: str = "fast",
+def fit_bundle(train: DataFrame, feature_cols: list[str], profile: str = "daily",
                label: str = "target_direction", with_regime: bool = True,
                with_move: bool = True, members: list[str] | None = None) -> Bundle:
     """Fit the scaler, the direction members, and optionally the regime and

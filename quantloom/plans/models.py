@@ -25,7 +25,7 @@ from quantloom.session import table_path
 from quantloom.sources.sinks import table_exists
 
 KEY = ["symbol", "date"]
-PROFILE = "fast"
+PROFILE = "daily"
 
 
 def complete_features(spark: SparkSession, root: str) -> DataFrame:
@@ -178,21 +178,29 @@ def score_signals(spark: SparkSession, root: str) -> DataFrame:
     return signal_records(stored_bundle(spark, root), complete_features(spark, root))
 
 
-def two_horizon_predictions(spark: SparkSession, root: str):
-    """Daily and weekly ensembles on the enhanced features, each trained on
-    the first 80% of dates; their test predictions side by side."""
+def two_horizon_split(spark: SparkSession, root: str):
+    """Labelled rows of the enhanced features, split after the first 80% of dates."""
     enhanced = ft.enhanced_features(load_features(spark, root))
     rows = ens.labelled_rows(enhanced, ft.ENHANCED_FEATURES,
                              ["target_direction", "target_weekly_direction"]).persist()
-    train, test, end = ens.time_split(rows)
-    daily = ens.fit_bundle(train, ft.ENHANCED_FEATURES, PROFILE, "target_direction",
-                           with_regime=False, with_move=False)
-    weekly = ens.fit_bundle(train, ft.ENHANCED_FEATURES, PROFILE, "target_weekly_direction",
-                            with_regime=False, with_move=False)
+    return ens.time_split(rows)
+
+
+def fit_horizon(train: DataFrame, label: str, profile: str, members: list[str] | None = None) -> ens.Bundle:
+    return ens.fit_bundle(train, ft.ENHANCED_FEATURES, profile, label, with_regime=False, with_move=False,
+                          members=members)
+
+
+def two_horizon_predictions(spark: SparkSession, root: str, profile: str = "two_horizon"):
+    """Test predictions of a daily and a weekly ensemble on the enhanced features."""
+    train, test, end = two_horizon_split(spark, root)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        daily, weekly = pool.map(lambda label: fit_horizon(train, label, profile),
+                                 ["target_direction", "target_weekly_direction"])
     d = ens.predict(daily, test).select(*KEY, "direction_prob", "target_direction", "target_return")
     w = ens.predict(weekly, test).select(*KEY, F.col("direction_prob").alias("weekly_prob"),
                                          F.col("target_weekly_direction").alias("weekly_direction"))
-    return d, w, daily, end
+    return d, w, end
 
 
 def horizon_agreement_report(daily: DataFrame, weekly: DataFrame, keys=("symbol",)) -> DataFrame:
@@ -229,10 +237,11 @@ def split_counts(spark: SparkSession, model, features: list[str]) -> DataFrame:
     return spark.createDataFrame(rows, "feature string, splits bigint")
 
 
-def top_features(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+def top_features(spark: SparkSession, root: str, k: int = 20, profile: str = "two_horizon") -> DataFrame:
     """Features of the enhanced daily ensemble ranked by split count in its
     first boosted model (a top-k report)."""
-    _, _, daily, _ = two_horizon_predictions(spark, root)
+    train, _, _ = two_horizon_split(spark, root)
+    daily = fit_horizon(train, "target_direction", profile, members=["gbt_a"])
     counts = split_counts(spark, daily.members["gbt_a"], daily.features)
     return counts.orderBy(F.col("splits").desc(), "feature").limit(k)
 
@@ -240,7 +249,7 @@ def top_features(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
 def two_horizon_ensemble(spark: SparkSession, root: str) -> DataFrame:
     """Holdout report of the two-horizon ensembles: accuracy and AUC of both
     horizons, daily Brier score, the conviction sweep and the agreement."""
-    d, w, _, end = two_horizon_predictions(spark, root)
+    d, w, end = two_horizon_predictions(spark, root)
     d = d.persist()
     daily = (m.classification_metrics(d, ["symbol"]).join(m.roc_auc(d, ["symbol"]), "symbol")
              .join(m.brier_score(d, ["symbol"]), "symbol")
@@ -261,7 +270,7 @@ def two_horizon_ensemble(spark: SparkSession, root: str) -> DataFrame:
 
 
 def walk_forward_predictions(spark: SparkSession, root: str, start: str = config.WALK_FORWARD_START,
-                             parallelism: int = 4) -> DataFrame:
+                             parallelism: int = 4, profile: str = PROFILE) -> DataFrame:
     """Refit every model for each walk-forward fold on the rows before it,
     predict its test block and write the predictions of all folds as a table.
 
@@ -280,7 +289,7 @@ def walk_forward_predictions(spark: SparkSession, root: str, start: str = config
         d0 = F.lit(s).cast("date")
         train = rows.filter(F.col("date") < d0)
         test = rows.filter((F.col("date") >= d0) & (F.col("date") <= F.date_add(d0, stride)))
-        bundle = ens.fit_bundle(train, ft.BASE_FEATURES, PROFILE)
+        bundle = ens.fit_bundle(train, ft.BASE_FEATURES, profile)
         return ens.predict(bundle, test).withColumn("fold", F.lit(fold)).select(
             "symbol", "fold", "date", "member_probs", "direction_prob", "expected_move",
             "regime_probs", "regime", "target_direction", "target_return")
