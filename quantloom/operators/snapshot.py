@@ -43,9 +43,9 @@ def row_count() -> Column:
     return F.count(F.lit(1)).over(W().rowsBetween(Window.unboundedPreceding, 0))
 
 
-# Prices as whole units of 1e-8: sums of up to 250 of them stay exact in a
-# long for prices below about 3.6e8.
+# Sums of prices are exact in whole units of 1e-8.
 PRICE_UNITS = 100_000_000
+EXACT = "decimal(38,0)"
 
 
 def close_units() -> Column:
@@ -53,8 +53,13 @@ def close_units() -> Column:
 
 
 def close_sum_units(n: int) -> Column:
-    """Exact sum of the last n closes, in price units."""
-    return F.sum(close_units()).over(trailing(W(), n))
+    """Exact sum of the last n closes, in price units. Whole parts and
+    fractions are summed apart, each in a long, so large prices fit."""
+    whole = F.floor("close")
+    fraction = F.round((F.col("close") - whole) * F.lit(float(PRICE_UNITS))).cast("long")
+    frame = trailing(W(), n)
+    return (F.sum(whole).over(frame).cast("decimal(28,0)") * F.lit(PRICE_UNITS).cast("decimal(9,0)")
+            + F.sum(fraction).over(frame)).cast(EXACT)
 
 
 def exact_mean_close(n: int) -> Column:
@@ -220,7 +225,8 @@ def macd_state_by_fold(bars: DataFrame, fast: int = 12, slow: int = 26,
     return b.drop("_closes", "_ema")
 
 
-EXACT = "decimal(38,0)"
+# Squares of larger closes leave a long; their bands are computed in doubles.
+LARGE_CLOSE = 4e7
 
 
 def _exact_band_cents(s: Column, d: Column, n: int, k: float, sign: int) -> Column:
@@ -251,14 +257,14 @@ def bollinger(bars: DataFrame, n: int = 20, k: float = 2.0) -> DataFrame:
     half-even to cents, and the close's position between them (share of the
     band width in percent, from the rounded bands, in doubles, rounded to one
     place).
-    The bands are exact, so a band on a half cent always rounds to even
-    whatever the floating-point order of a sum."""
+    The bands are exact for closes below ``LARGE_CLOSE``, so a band on a half
+    cent always rounds to even whatever the floating-point order of a sum."""
     frame = trailing(W(), n)
     # The sum of squares needs 128 bits; each close (in price units, below
     # 2**53) is split as h * 2**26 + l, so c^2 = h^2 * 2**52 + 2hl * 2**26 +
     # l^2 and all three window sums stay in longs. Only the per-row
     # combination uses decimals.
-    units = close_units()
+    units = F.when(F.abs("close") < LARGE_CLOSE, close_units())
     hi_, lo_ = F.shiftright("_u", 26), F.col("_u").bitwiseAND(F.lit((1 << 26) - 1))
     b = bars.withColumn("_u", units).withColumns({
         "_s": F.sum("_u").over(frame),
@@ -268,16 +274,19 @@ def bollinger(bars: DataFrame, n: int = 20, k: float = 2.0) -> DataFrame:
     q = (F.col("_hh").cast(EXACT) * F.lit(1 << 52) + F.col("_hl").cast(EXACT) * F.lit(1 << 26)
          + F.col("_ll").cast(EXACT))
     ok = full_frame("close", n)
-    b = b.withColumn("_d", F.when(ok, F.lit(n) * q - F.col("_s").cast(EXACT) * F.col("_s").cast(EXACT)))
+    b = b.withColumn("_exact", full_frame("_u", n)).withColumn("_d", F.when(F.col("_exact"), F.lit(n) * q - F.col("_s").cast(EXACT) * F.col("_s").cast(EXACT)))
     s_, d = F.col("_s").cast(EXACT), F.col("_d")
-    b = b.withColumns({"upper": F.when(ok, _exact_band_cents(s_, d, n, k, 1)),
-                       "lower": F.when(ok, _exact_band_cents(s_, d, n, k, -1))})
+    mean, spread = F.avg("close").over(frame), F.lit(k) * F.stddev_pop("close").over(frame)
+    b = b.withColumns({"upper": F.when(F.col("_exact"), _exact_band_cents(s_, d, n, k, 1))
+                       .when(ok, round_half_even(mean + spread, 2)),
+                       "lower": F.when(F.col("_exact"), _exact_band_cents(s_, d, n, k, -1))
+                       .when(ok, round_half_even(mean - spread, 2))})
     u, lo = F.col("upper"), F.col("lower")
     # The share of the band is taken first, then scaled to percent, and the
     # double is rounded half-even by its exact binary value.
     pos = F.when(u == lo, F.lit(50.0)).otherwise(
         round_double_exact((F.col("close") - lo) / (u - lo) * F.lit(100.0), 1))
-    return b.withColumn("position", F.when(ok, pos)).drop("_u", "_s", "_hh", "_hl", "_ll", "_d")
+    return b.withColumn("position", F.when(ok, pos)).drop("_u", "_s", "_hh", "_hl", "_ll", "_d", "_exact")
 
 
 def ma_signals(bars: DataFrame, periods=None) -> DataFrame:

@@ -269,6 +269,10 @@ def two_horizon_ensemble(spark: SparkSession, root: str) -> DataFrame:
             .withColumn("train_end", F.lit(end).cast("date")))
 
 
+def walk_forward_path(spark: SparkSession, root: str, start: str, profile: str) -> str:
+    return table_path(spark, f"walk_forward_predictions/{profile}_{start}", root)
+
+
 def walk_forward_predictions(spark: SparkSession, root: str, start: str = config.WALK_FORWARD_START,
                              parallelism: int = 4, profile: str = PROFILE) -> DataFrame:
     """Refit every model for each walk-forward fold on the rows before it,
@@ -302,11 +306,16 @@ def walk_forward_predictions(spark: SparkSession, root: str, start: str = config
     for p in parts[1:]:
         preds = preds.unionByName(p)
     preds = preds.join(folds.select("symbol", "fold"), ["symbol", "fold"], "left_semi")
-    path = table_path(spark, "walk_forward_predictions", root)
+    path = walk_forward_path(spark, root, start, profile)
     preds.write.mode("overwrite").partitionBy("fold").parquet(path)
     return spark.read.parquet(path).select(*preds.columns)
 
 
-def walk_forward_evaluate(spark: SparkSession, root: str, start: str = config.WALK_FORWARD_START) -> DataFrame:
-    """Metrics of every walk-forward fold, from models refitted for it."""
-    return m.fold_metrics(walk_forward_predictions(spark, root, start))
+def walk_forward_evaluate(spark: SparkSession, root: str, start: str = config.WALK_FORWARD_START,
+                          profile: str = PROFILE) -> DataFrame:
+    """Metrics of every walk-forward fold, from models refitted for it. Fitting
+    them takes long, so predictions already written are used."""
+    path = walk_forward_path(spark, root, start, profile)
+    if not table_exists(spark, path + "/_SUCCESS"):
+        walk_forward_predictions(spark, root, start, profile=profile)
+    return m.fold_metrics(spark.read.parquet(path))

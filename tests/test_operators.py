@@ -4,6 +4,7 @@ import datetime as dt
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -376,3 +377,16 @@ def test_malformed_bar_dates_are_left_out(spark):
     raw = spark.createDataFrame([(1, "a", dt.datetime(2024, 5, 7), 200, body)],
                                 "payload_id long, symbol string, requested_at timestamp, http_status int, payload string")
     assert [r["close"] for r in bars.parse_quote_payloads(raw).collect()] == [2.0]
+
+
+@pytest.mark.parametrize("price", [100.0, 1e7, 1e10])
+def test_averages_and_bands_of_large_prices(spark, price):
+    closes = [price * (1 + i / 1000) for i in range(210)]
+    bars = spark.createDataFrame([("a", dt.date(2020, 1, 1) + dt.timedelta(i), c) for i, c in enumerate(closes)],
+                                 "symbol string, date date, close double")
+    row = sn.bollinger(sn.ma_cross(sn.ma_signals(bars))).orderBy(F.col("date").desc()).first()
+    assert row["cross"] == "bullish"
+    assert {m["period"]: m["value"] for m in row["ma_signals"]}[200] == pytest.approx(sum(closes[-200:]) / 200, abs=0.006)
+    last = np.array(closes[-20:])
+    assert row["upper"] == pytest.approx(last.mean() + 2 * last.std(), abs=0.006, rel=1e-12)
+    assert row["lower"] == pytest.approx(last.mean() - 2 * last.std(), abs=0.006, rel=1e-12)
