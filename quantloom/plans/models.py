@@ -246,10 +246,10 @@ def top_features(spark: SparkSession, root: str, k: int = 20, profile: str = "tw
     return counts.orderBy(F.col("splits").desc(), "feature").limit(k)
 
 
-def two_horizon_ensemble(spark: SparkSession, root: str) -> DataFrame:
+def two_horizon_ensemble(spark: SparkSession, root: str, profile: str = "two_horizon") -> DataFrame:
     """Holdout report of the two-horizon ensembles: accuracy and AUC of both
     horizons, daily Brier score, the conviction sweep and the agreement."""
-    d, w, end = two_horizon_predictions(spark, root)
+    d, w, end = two_horizon_predictions(spark, root, profile)
     d = d.persist()
     daily = (m.classification_metrics(d, ["symbol"]).join(m.roc_auc(d, ["symbol"]), "symbol")
              .join(m.brier_score(d, ["symbol"]), "symbol")
