@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quantloom.llm.tables import read_table, written
+from quantloom.llm.tables import put_back, read_table, set_apart, written
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 PREFIX_CHARS = 64
@@ -82,13 +82,13 @@ def without_copies(docs: DataFrame, id_col: str = "doc_id", text: str = "text")
     keep = (exact_copies(docs, id_col, text).filter("kept")
             .select(F.col(id_col).alias("_keep"), F.col("text_length").alias("_keep_length"),
                     F.col("prefix_hash").alias("_keep_prefix"), "text_sha256").distinct())
-    marked = _with_marks(docs, text)
-    joined = marked.join(keep, F.col(id_col).eqNullSafe(F.col("_keep"))
+    marked = _with_marks(set_apart(docs), f"in_{text}")
+    joined = marked.join(keep, F.col(f"in_{id_col}").eqNullSafe(F.col("_keep"))
                          & (F.col("_length") == F.col("_keep_length"))
                          & (F.col("_prefix") == F.col("_keep_prefix"))
                          & (F.col("text_sha256").isNull() | (F.sha2("_norm", 256) == F.col("text_sha256"))))
-    one = Window.partitionBy(id_col, "_length", "_prefix", "text_sha256").orderBy(F.lit(1))
-    return joined.withColumn("_copy", F.row_number().over(one)).filter("_copy = 1").select(*docs.columns)
+    one = Window.partitionBy(f"in_{id_col}", "_length", "_prefix", "text_sha256").orderBy(F.lit(1))
+    return put_back(joined.withColumn("_copy", F.row_number().over(one)).filter("_copy = 1"), docs.columns)
 
 
 def copied_documents(spark: SparkSession, root: str) -> DataFrame:

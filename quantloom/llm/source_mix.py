@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quantloom.llm.ordering import with_total_before
-from quantloom.llm.tables import read_table, written
+from quantloom.llm.tables import put_back, read_table, set_apart, written
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = [5.0, 2.0, 1.0]
@@ -162,8 +162,8 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", **options) -> DataF
     Rows that share an id are taken equally often."""
     copies = (mix_sources(docs, id_col, **options).filter("copies > 0")
               .groupBy(F.col(id_col).alias("_id")).agg(F.max("copies").cast("int").alias("_copies")))
-    return (docs.join(copies, F.col(id_col).eqNullSafe(F.col("_id")))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns))
+    taken = set_apart(docs).join(copies, F.col(f"in_{id_col}").eqNullSafe(F.col("_id")))
+    return put_back(taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))), docs.columns)
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:

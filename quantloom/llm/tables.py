@@ -30,8 +30,20 @@ def text_hash(text: str) -> Column:
     return F.xxhash64(F.coalesce(F.col(text), F.lit("")))
 
 
+def set_apart(df: DataFrame) -> DataFrame:
+    """``df`` with ``in_`` before every column name, so that columns added to
+    it cannot clash with its own. ``put_back`` gives the names back."""
+    return df.toDF(*[f"in_{c}" for c in df.columns])
+
+
+def put_back(apart: DataFrame, names: list[str], *added: str) -> DataFrame:
+    """The columns ``names`` of a table set apart, then those ``added`` to it."""
+    return apart.select(*[F.col(f"`in_{c}`").alias(c) for c in names], *added)
+
+
 def only_chosen(docs: DataFrame, chosen: DataFrame, id_col: str, text: str) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose id and text hash are
     in ``chosen`` (columns ``id_col`` and ``text_hash``)."""
     keys = chosen.select(F.col(id_col).alias("_id"), F.col("text_hash").alias("_hash"))
-    return docs.join(keys, docs[id_col].eqNullSafe(F.col("_id")) & (text_hash(text) == F.col("_hash")), "left_semi")
+    same = F.col(f"in_{id_col}").eqNullSafe(F.col("_id")) & (text_hash(f"in_{text}") == F.col("_hash"))
+    return put_back(set_apart(docs).join(keys, same, "left_semi"), docs.columns)

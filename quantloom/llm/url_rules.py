@@ -14,7 +14,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quantloom.llm.tables import read_table
+from quantloom.llm.tables import put_back, read_table, set_apart
 
 #: Verdict, host and path of the rules that always hold.
 SITE_RULES = [
@@ -25,6 +25,7 @@ SITE_RULES = [
     ("block", "net", "/fr/"),
 ]
 BLOCKED = "verdict=block"
+ADDED = ["host", "path", "rule", "mined", "verdict"]
 
 
 def with_address_parts(pages: DataFrame, url: str = "url") -> DataFrame:
@@ -100,11 +101,12 @@ def judge_addresses(pages: DataFrame, url: str = "url", rules: list[tuple[str, s
     there is one and allowed if not. Rules are mined from ``labelled`` (``url``
     and a boolean ``blocked``), or else from all of ``pages``, where an address
     that no given rule blocks counts as not blocked; taking only the decided
-    ones would teach that whatever the rules never allow is bad. A null or malformed address has no parts and is allowed. Repeated
-    rows stay; input columns named like an added one are replaced.
+    ones would teach that whatever the rules never allow is bad. A null or
+    malformed address has no parts and is allowed. Repeated rows stay; input
+    columns named like an added one are replaced.
     """
     name, verdict = given_verdict(SITE_RULES if rules is None else rules)
-    judged = (with_address_parts(pages, url).withColumns({"rule": name, "_given": verdict})
+    judged = (with_address_parts(set_apart(pages), f"in_{url}").withColumns({"rule": name, "_given": verdict})
               .withColumn("_items", parts()))
     if labelled is None:
         teaching = judged.select(F.col("_items").alias("items"),
@@ -120,10 +122,10 @@ def judge_addresses(pages: DataFrame, url: str = "url", rules: list[tuple[str, s
             .groupBy("_items", "rule_id", "need", "confidence", "mined").count()
             .filter(F.col("count") == F.col("need"))
             .groupBy("_items").agg(F.max_by("mined", F.struct("confidence", "mined")).alias("_mined")))
-    return (judged.join(hits, "_items", "left")
+    found = (judged.join(hits, "_items", "left")
             .withColumns({"mined": F.when(F.col("_given").isNull(), F.col("_mined"))})
-            .withColumn("verdict", F.coalesce("_given", F.when(F.col("mined").isNotNull(), "block").otherwise("allow")))
-            .drop("_items", "_given", "_mined"))
+            .withColumn("verdict", F.coalesce("_given", F.when(F.col("mined").isNotNull(), "block").otherwise("allow"))))
+    return put_back(found, [c for c in pages.columns if c not in ADDED], *ADDED)
 
 
 def judged_pages(spark: SparkSession, root: str) -> DataFrame:

@@ -66,6 +66,22 @@ def test_exact_copies(docs, none):
     assert exact_copies.exact_copies(none).count() == 0
 
 
+def test_input_columns_may_have_any_name(docs):
+    """Columns named like those that the operators add come through unchanged."""
+    names = ["_id", "_hash", "_norm", "_length", "_prefix", "_keep", "_copy", "_copies", "text_sha256", "id", "host", "size",
+             "text_hash", "component_id", "a.b"]
+    wide = docs.filter("doc_id > 0").withColumns({n: F.concat(F.lit(n), F.col("doc_id").cast("string")) for n in names})
+    for run in (host_quality.good_documents, exact_copies.without_copies, simhash_anchors.without_near_duplicates,
+                source_mix.mixed_documents):
+        out = run(wide)
+        assert out.columns == wide.columns
+        rows = out.collect()
+        assert rows and all(r[n] == f"{n}{r['doc_id']}" for r in rows for n in names), run
+    pages = docs.select("doc_id", F.lit("http://a.net/es/").alias("url"), F.lit(1).alias("_items"), F.lit(2).alias("rule"))
+    first = url_rules.judge_addresses(pages).first()
+    assert (first["_items"], first["rule"]) == (1, "net/es/")
+
+
 def test_near_duplicates_link_like_all_pairs(spark, docs, none):
     rng = np.random.default_rng(1)
     base = rng.integers(0, 2**63, 40, dtype=np.uint64)
