@@ -17,6 +17,10 @@ from quantloom import config
 from quantloom.functions.columns import round_half_even, safe_div
 
 KEYS = ["symbol", "fold"]
+#: Equal parts of the scores from 0 to 1 that the ROC AUC is added up from.
+SCORE_RANGES = 1024
+
+
 def _p():
     return F.col("direction_prob")
 
@@ -78,14 +82,22 @@ def roc_auc(preds: DataFrame, keys: list[str] = KEYS, one_class: float = 0.5) ->
     """Exact ROC AUC (Mann-Whitney): the share of (positive, negative) pairs
     ranked correctly, ties counting one half; ``one_class`` when a class is
     missing. Rows are first counted per distinct score, then a running sum of
-    negatives below each score replaces any pairing of rows."""
+    negatives below each score replaces any pairing of rows. It runs within
+    narrow ranges of scores and then over the ranges, so that a key with very
+    many scores is no single task."""
+    ranged = [*keys, "_range"]
     by_score = (labelled(preds).groupBy(*keys, "direction_prob")
-                .agg(F.count_if(_y() == 1).alias("pos"), F.count_if(_y() == 0).alias("neg")))
-    w = Window.partitionBy(*keys).orderBy("direction_prob")
-    below = F.coalesce(F.sum("neg").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    scored = by_score.withColumn("_wins", F.col("pos") * (below + F.col("neg") * F.lit(0.5)))
-    agg = scored.groupBy(*keys).agg(F.sum("_wins").alias("wins"), F.sum("pos").alias("P"),
-                                    F.sum("neg").alias("N"))
+                .agg(F.count_if(_y() == 1).alias("pos"), F.count_if(_y() == 0).alias("neg"))
+                .withColumn("_range", F.floor(_p() * SCORE_RANGES)))
+
+    def wins(within, order):
+        w = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.col("pos") * F.coalesce(F.sum("neg").over(w), F.lit(0))
+
+    inside = (by_score.withColumn("_wins", wins(ranged, "direction_prob") + F.col("pos") * F.col("neg") * F.lit(0.5))
+              .groupBy(*ranged).agg(*[F.sum(c).alias(c) for c in ("pos", "neg", "_wins")]))
+    agg = (inside.withColumn("_wins", F.col("_wins") + wins(keys, "_range"))
+           .groupBy(*keys).agg(F.sum("_wins").alias("wins"), F.sum("pos").alias("P"), F.sum("neg").alias("N")))
     auc = F.when((F.col("P") > 0) & (F.col("N") > 0),
                  F.col("wins") / (F.col("P") * F.col("N"))).otherwise(F.lit(one_class))
     return agg.select(*keys, auc.alias("roc_auc"))
