@@ -20,8 +20,8 @@ from quantloom.operators import features as ft
 from quantloom.operators import metrics as m
 from quantloom.operators import scoring as sc
 from quantloom.operators import signals as sg
-from quantloom.plans.features import load_features
-from quantloom.session import table_path
+from quantloom.plans.features import features_table, load_features
+from quantloom.session import checkpointed, table_path
 from quantloom.sources.sinks import table_exists
 
 KEY = ["symbol", "date"]
@@ -35,9 +35,9 @@ def complete_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def labelled_features(spark: SparkSession, root: str) -> DataFrame:
-    """Complete, labelled rows of the stored feature table (built when
-    missing), so model jobs start from a written table, not a long lineage."""
-    return ens.labelled_rows(load_features(spark, root), ft.BASE_FEATURES, ft.TARGETS)
+    """Complete, labelled feature rows of the inputs as they are now, written
+    out once, so model jobs start from a short lineage."""
+    return checkpointed(ens.labelled_rows(features_table(spark, root), ft.BASE_FEATURES, ft.TARGETS))
 
 
 def split(spark: SparkSession, root: str, train_end: str | None = None):
@@ -313,9 +313,6 @@ def walk_forward_predictions(spark: SparkSession, root: str, start: str = config
 
 def walk_forward_evaluate(spark: SparkSession, root: str, start: str = config.WALK_FORWARD_START,
                           profile: str = PROFILE) -> DataFrame:
-    """Metrics of every walk-forward fold, from models refitted for it. Fitting
-    them takes long, so predictions already written are used."""
-    path = walk_forward_path(spark, root, start, profile)
-    if not table_exists(spark, path + "/_SUCCESS"):
-        walk_forward_predictions(spark, root, start, profile=profile)
-    return m.fold_metrics(spark.read.parquet(path))
+    """Metrics of every walk-forward fold, from models refitted for it on the
+    inputs as they are now. The predictions behind them are written as well."""
+    return m.fold_metrics(walk_forward_predictions(spark, root, start, profile=profile))

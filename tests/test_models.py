@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quantloom.models import contributions as shap
 from quantloom.models import ensemble as ens
 from quantloom.operators import metrics as m
+from quantloom.plans import models
 
 FEATURES = ["f1", "f2", "f3"]
 
@@ -70,3 +71,19 @@ def test_bundle_round_trip(spark, table, tmp_path):
     b = ens.predict(loaded, test).select("symbol", "date", "direction_prob", "expected_move", "regime")
     assert loaded.features == FEATURES
     assert a.exceptAll(b).count() == 0
+
+
+def test_walk_forward_follows_its_inputs(spark, small, tmp_path):
+    """A second evaluation of the same folder covers bars that came since."""
+    for name in ("instruments", "series_observations", "news_articles"):
+        spark.read.parquet(f"{small}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    bars = spark.read.parquet(f"{small}/price_bars.parquet")
+
+    def evaluated(until):
+        bars.filter(F.col("bar_time") < until).write.mode("overwrite").parquet(f"{tmp_path}/price_bars.parquet")
+        report = models.walk_forward_evaluate(spark, str(tmp_path), start="2025-10-01", profile="fast").collect()
+        return {(r["symbol"], r["fold"]): r["n"] for r in report}
+
+    before, after = evaluated("2025-11-15"), evaluated("2026-02-15")
+    assert {fold for _, fold in before} == {0} and {fold for _, fold in after} == {0, 1}
+    assert all(after[key] > n for key, n in before.items())
