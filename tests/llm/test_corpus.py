@@ -131,6 +131,16 @@ def test_url_rules(spark):
     assert url_rules.judge_addresses(pages.limit(0)).count() == 0
 
 
+def test_mined_rules_judge_new_addresses(spark):
+    # Made-up addresses: only games on one site are unwanted.
+    known = [(f"http://a{i}.{site}.org/{part}/{i}", (site, part) == ("bets", "play"))
+             for i in range(20) for site in ("bets", "news") for part in ("play", "help")]
+    new = ["http://x.bets.org/play/99", "http://x.bets.org/help/99", "http://x.news.org/play/99", "http://x.else.org/"]
+    out = url_rules.judge_addresses(spark.createDataFrame([(u,) for u in new], "url string"), rules=[],
+                                    labelled=spark.createDataFrame(known, "url string, blocked boolean"))
+    assert {r["url"]: r["verdict"] for r in out.collect()} == dict(zip(new, ["block", "allow", "allow", "allow"], strict=True))
+
+
 @pytest.mark.parametrize("name, end, spaced", [("byte_bpe_50k.json", 0, True), ("word_bpe_49k.json", 2, False)])
 def test_encoding_equals_the_library(name, end, spaced):
     import pyarrow as pa
