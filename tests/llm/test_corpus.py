@@ -55,6 +55,15 @@ def test_quality_measures(docs, none):
     assert host_quality.judge_documents(none).count() == 0
 
 
+def test_the_host_decides_on_weak_faults(spark):
+    """A text with many symbols stays on a clean host and goes on a bad one."""
+    table = PROSE.replace(" ", " | ")
+    rows = [(i, table if i in (0, 100) or i > 150 else PROSE, "clean" if i < 100 else "bad") for i in range(200)]
+    out = by_id(host_quality.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")))
+    assert out[0]["weak_failed"] and out[100]["weak_failed"]
+    assert (out[0]["kept"], out[100]["kept"], out[101]["kept"]) == (True, False, True)
+
+
 def test_exact_copies(docs, none):
     norm = {i: re.sub(r"[\x20\x09-\x0D]+", " ", t or "") for i, t in enumerate(TEXTS)}
     for r in exact_copies.exact_copies(docs, all_digests=True).collect():
