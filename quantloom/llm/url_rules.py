@@ -1,15 +1,22 @@
 """Judging web addresses by given rules and by rules mined from labelled ones.
 
 A given rule names a host and a path; the longest one that fits decides. For
-the other addresses, FP-growth finds combinations of address parts (domain,
-subdomain, leading path segments, file ending) that go with blocked ones. A
+the other addresses, FP-growth finds combinations of address parts (domain, host
+labels, path segments, file ending, query keys) that go with blocked ones. A
 combination becomes a rule when enough labelled addresses have it and most
 of them are blocked; a rule that a shorter one already implies is dropped.
 Mined rules are looked up through an inverted index from part to rule.
+
+An address may have many parts, and the combinations double with each. So parts
+are sorted out before they are combined, in ways that lose no rule: those with too
+few blocked addresses are in none, one that is a rule by itself needs no others,
+and parts that always come together count as one.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,13 +36,14 @@ ADDED = ["host", "path", "rule", "mined", "verdict"]
 
 
 def with_address_parts(pages: DataFrame, url: str = "url") -> DataFrame:
-    """Adds ``host`` (A-Z in lower case) and ``path``, both '' without '://'."""
+    """Adds ``host`` (A-Z in lower case), ``path`` and ``query``, all '' without '://'."""
     rest = F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"(?s)^.*?://(.*)$", 1)
     host = F.regexp_extract(rest, r"^[^/?#]*", 0)
     upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
     return pages.withColumns({
         "host": F.translate(host, upper, lower),
-        "path": F.regexp_extract(rest, r"^[^/?#]*([^?#]*)", 1)})
+        "path": F.regexp_extract(rest, r"^[^/?#]*([^?#]*)", 1),
+        "query": F.regexp_extract(rest, r"^[^?#]*\?([^#]*)", 1)})
 
 
 def given_verdict(rules: list[tuple[str, str, str]]) -> tuple[Column, Column]:
@@ -53,11 +61,13 @@ def given_verdict(rules: list[tuple[str, str, str]]) -> tuple[Column, Column]:
 
 
 def parts() -> Column:
-    """The distinct parts of an address that mined rules are made of, at most
-    seven, so that no address makes mining expensive."""
+    """The distinct parts of an address that mined rules are made of. Every host
+    label, path segment and query key is one; numbers in the latter two count as 0."""
     labels = F.split("host", r"\.")
     steps = F.filter(F.split("path", "/"), lambda s: s != "")
-    segment = lambda i: F.regexp_replace(F.get(steps, F.lit(i)), r"[0-9]+", "0")
+    plain = lambda text: F.regexp_replace(text, r"[0-9]+", "0")
+    segment = lambda i: plain(F.get(steps, F.lit(i)))
+    keys = F.transform(F.split("query", "&"), lambda q: F.substring_index(q, "=", 1))
     item = lambda name, value: F.when(value != "", F.concat(F.lit(name + "="), value))
     found = F.array(
         item("top", F.element_at(labels, -1)),
@@ -66,18 +76,37 @@ def parts() -> Column:
         item("first", segment(0)), item("second", segment(1)),
         item("ending", F.regexp_extract("path", r"\.([A-Za-z0-9]{1,8})$", 1)),
         item("host", F.when(F.size(labels) > 1, F.col("host"))))
-    return F.array_distinct(F.array_compact(found))
+    every = lambda name, values: F.transform(F.filter(values, lambda v: v != ""), lambda v: F.concat(F.lit(name + "="), v))
+    return F.array_distinct(F.concat(F.array_compact(found), every("label", labels), every("segment", F.transform(steps, plain)),
+                                     every("key", F.transform(keys, plain))))
 
 
 def mined_rules(labelled: DataFrame, support: float, confidence: float) -> DataFrame:
-    """``rule_id``, ``items`` and ``confidence`` of rules for blocking.
+    """Rules for blocking: ``rule_id``, ``confidence``, the number ``need`` of
+    places that an address must fill, and a row for each ``item`` that fills a
+    ``place``.
 
-    ``labelled`` has ``items`` and a boolean ``blocked``. A combination of
-    parts needs a share of at least ``support`` among the labelled addresses,
-    which bounds the number of frequent parts by 8 / support.
+    ``labelled`` has ``items`` and a boolean ``blocked``. A share of at least
+    ``support`` of the labelled addresses must be blocked and have the rule's
+    parts, which bounds the number of parts that are combined.
     """
-    baskets = labelled.select(F.when(F.col("blocked"), F.array_append("items", BLOCKED))
-                              .otherwise(F.col("items")).alias("items"))
+    least = max(1, math.ceil(support * labelled.count()))
+    kinds = labelled.groupBy("items").agg(F.count("*").alias("n"), F.count_if("blocked").alias("bad"))
+    seen = (kinds.select(F.explode("items").alias("item"), "n", "bad", F.xxhash64("items").alias("kind"))
+            .groupBy("item").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"), F.bit_xor("kind").alias("kinds"))
+            .filter(F.col("bad") >= least).withColumn("confidence", F.col("bad") / F.col("n")))
+    alone = (seen.filter(F.col("confidence") >= confidence)
+             .select(F.xxhash64(F.array("item")).alias("rule_id"), "confidence", F.lit(1).alias("need"),
+                     F.col("item").alias("place"), "item"))
+    # Parts of the very same addresses share a place.
+    places = (seen.filter(F.col("confidence") < confidence).groupBy("n", "bad", "kinds")
+              .agg(F.min("item").alias("place"), F.collect_list("item").alias("item"))
+              .select("place", F.explode("item").alias("item")))
+    short = (kinds.select("items", F.explode("items").alias("item")).join(places, "item")
+             .groupBy("items").agg(F.collect_set("place").alias("places")))
+    filled = F.coalesce("places", F.array().cast("array<string>"))
+    baskets = labelled.join(short, "items", "left").select(
+        F.when(F.col("blocked"), F.array_append(filled, BLOCKED)).otherwise(filled).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(baskets)
     rules = (model.associationRules.filter(F.col("consequent") == F.array(F.lit(BLOCKED)))
              .select(F.array_sort("antecedent").alias("items"), "confidence"))
@@ -87,8 +116,10 @@ def mined_rules(labelled: DataFrame, support: float, confidence: float) -> DataF
                .filter(F.size("short") < F.size("items"))
                .groupBy("items", "short").count().filter(F.col("count") == F.size("short"))
                .select("items").distinct())
-    return (rules.join(implied, "items", "left_anti")
-            .select(F.xxhash64("items").alias("rule_id"), "items", "confidence"))
+    combined = (rules.join(implied, "items", "left_anti")
+                .select(F.xxhash64("items").alias("rule_id"), "confidence", F.size("items").alias("need"),
+                        F.explode("items").alias("place")).join(places, "place"))
+    return alone.unionByName(combined)
 
 
 def judge_addresses(pages: DataFrame, url: str = "url", rules: list[tuple[str, str, str]] | None = None,
@@ -97,7 +128,7 @@ def judge_addresses(pages: DataFrame, url: str = "url", rules: list[tuple[str, s
     """Adds ``host``, ``path``, ``rule``, ``mined`` and ``verdict`` to every row.
 
     ``rule`` names the given rule that decides, else NULL. Then ``mined`` lists
-    the parts of the surest mined rule that fits, and the address is blocked if
+    its parts that the surest mined rule names, and the address is blocked if
     there is one and allowed if not. Rules are mined from ``labelled`` (``url``
     and a boolean ``blocked``), or else from all of ``pages``, where an address
     that no given rule blocks counts as not blocked; taking only the decided
@@ -113,14 +144,13 @@ def judge_addresses(pages: DataFrame, url: str = "url", rules: list[tuple[str, s
                                  F.coalesce(F.col("_given") == "block", F.lit(False)).alias("blocked"))
     else:
         teaching = with_address_parts(labelled).select(parts().alias("items"), "blocked")
-    index = (mined_rules(teaching, support, confidence)
-             .select("rule_id", "confidence", F.size("items").alias("need"), F.col("items").alias("mined"),
-                     F.explode("items").alias("item")))
+    index = mined_rules(teaching, support, confidence)
     # Many addresses have the same parts; each set is looked up once.
     kinds = judged.filter(F.col("_given").isNull()).select("_items").distinct()
     hits = (kinds.select("_items", F.explode("_items").alias("item")).join(index, "item")
-            .groupBy("_items", "rule_id", "need", "confidence", "mined").count()
-            .filter(F.col("count") == F.col("need"))
+            .groupBy("_items", "rule_id", "need", "confidence")
+            .agg(F.size(F.collect_set("place")).alias("filled"), F.array_sort(F.collect_set("item")).alias("mined"))
+            .filter(F.col("filled") == F.col("need"))
             .groupBy("_items").agg(F.max_by("mined", F.struct("confidence", "mined")).alias("_mined")))
     found = (judged.join(hits, "_items", "left")
             .withColumns({"mined": F.when(F.col("_given").isNull(), F.col("_mined"))})

@@ -150,6 +150,19 @@ def test_mined_rules_judge_new_addresses(spark):
     assert {r["url"]: r["verdict"] for r in out.collect()} == dict(zip(new, ["block", "allow", "allow", "allow"], strict=True))
 
 
+def test_any_part_of_an_address_can_be_mined(spark):
+    # Made-up addresses. The long query would give 2 ** 40 combinations of its keys.
+    query = "&".join(f"{a}{b}=1" for a in "abcdefgh" for b in "vwxyz")
+    known = [(url.format(i), blocked) for i in range(20) for url, blocked in [
+        ("http://a{0}.casino.b{0}.org/", True), ("http://c{0}.org/x/y{0}/bets/z", True), ("http://d{0}.org/?win=1", True),
+        (f"http://e{{0}}.org/good?{query}", False), (f"http://f{{0}}.org/bad?{query}", True), ("http://g{0}.org/bad", False)]]
+    new = {"http://m.casino.new.org/": "block", "http://new.org/1/2/3/bets": "block", "http://new.org/q?a=1&win=2": "block",
+           f"http://new.org/bad?{query}": "block", f"http://new.org/good?{query}": "allow", "http://new.org/bad": "allow"}
+    out = url_rules.judge_addresses(spark.createDataFrame([(u,) for u in new], "url string"), rules=[], support=0.05,
+                                    labelled=spark.createDataFrame(known, "url string, blocked boolean"))
+    assert {r["url"]: r["verdict"] for r in out.collect()} == new
+
+
 @pytest.mark.parametrize("name, end, spaced", [("byte_bpe_50k.json", 0, True), ("word_bpe_49k.json", 2, False)])
 def test_encoding_equals_the_library(name, end, spaced):
     import pyarrow as pa
