@@ -15,7 +15,9 @@ of each number over all documents, and it is applied by looking the number up.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -105,11 +107,11 @@ def spans_of(text: str) -> list[dict]:
     candidates += [(m.start(), 0, m.end()) for m in _SPELLED.finditer(text)]
     taken = sorted((a, b) for a, _, b in kept)
     starts = [a for a, _ in taken]
+    reach = list(accumulate((b for _, b in taken), max))  # finds may nest
     free = []
     for a, kind, b in candidates:
-        i = int(np.searchsorted(starts, b)) if starts else 0
-        # Finds may nest, but rarely; the few before the end are enough to look at.
-        if not any(y > a for _, y in taken[max(0, i - 4):i]):
+        before = bisect_left(starts, b)
+        if not before or reach[before - 1] <= a:
             free.append((a, kind, b))
     return [{"start": a, "kind": kind, "end": b, "base": base, "votes": kind * VOTES + _votes(text, a, kind, b, base)}
             for a, kind, b, base in sorted([(*s, True) for s in kept] + [(*s, False) for s in free])]

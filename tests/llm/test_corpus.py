@@ -212,6 +212,13 @@ def test_private_spans(spark, none):
     assert private_spans.private_spans(none).count() == 0
 
 
+def test_candidates_inside_a_long_find_are_left_out():
+    # A made-up mail address that holds five IP addresses and a number that is none.
+    text = "_".join(["10.0.0.1"] * 5 + ["10.0.0.256"]) + "@example.org"
+    spans = private_spans.spans_of(text)
+    assert (spans[0]["start"], spans[0]["end"]) == (0, len(text)) and all(s["base"] for s in spans)
+
+
 def test_labeler_model_finds_the_reliable_labelers():
     rng = np.random.default_rng(0)
     truth = rng.random(4000) < 0.4
