@@ -7,8 +7,9 @@ The sequences of a round together hold as many tokens as the round fills, so a
 document is cut only where no sequence has room for all of it, and nothing is
 padded: a task's last tokens go to sequences whose lengths are powers of two.
 
-Every task packs what it reads, a few hundred sequences at a time. No document
-moves between machines, and memory does not grow with the input.
+Every task packs a few hundred sequences at a time, so memory does not grow with
+the input. Documents are first dealt out and ordered by a hash, so that each round
+sees the corpus's mix of lengths even where long documents lie together.
 """
 
 from __future__ import annotations
@@ -78,7 +79,10 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int, keeps_space: b
 
         def fill(room: np.ndarray) -> pa.RecordBatch:
             nonlocal waiting, held, sequences
-            pieces = assign(np.array([len(w[3]) for w in waiting]), room, pair_cost)
+            lengths = np.array([len(w[3]) for w in waiting])
+            # Only the first documents that fill the room: of more, the short ones would be left to later rounds.
+            enough = int(np.searchsorted(np.cumsum(lengths), room.sum())) + 1
+            pieces = assign(lengths[:enough], room, pair_cost)
             base = (task << 33) + sequences
             rows = [(waiting[d][0], waiting[d][2] + start, n, waiting[d][1], base + at, offset,
                      waiting[d][3][start:start + n].tobytes()) for d, start, n, at, offset in pieces]
@@ -108,9 +112,10 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int, keeps_space: b
             yield fill(np.array([capacity] * (held // capacity)
                                 + [1 << b for b in range(capacity.bit_length(), -1, -1) if rest >> b & 1]))
 
-    return (docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text).alias("text"),
-                        F.spark_partition_id().alias("task"))
-            .mapInArrow(pack, schema))
+    # With the text in the hash, rows without an id are spread as well.
+    mixed = (docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
+             .withColumn("place", F.xxhash64("doc_id", "text")).repartition("place").sortWithinPartitions("place"))
+    return mixed.select("doc_id", "text", F.spark_partition_id().alias("task")).mapInArrow(pack, schema)
 
 
 def packed_documents(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:

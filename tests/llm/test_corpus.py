@@ -202,6 +202,17 @@ def test_packing_uses_every_token_once(docs, none):
     assert cost_packing.pack_documents(none, path, 2, False).count() == 0
 
 
+def test_packing_balances_cost_over_rounds(spark):
+    """Long documents that lie together are spread over all rounds."""
+    rows = [(i, "w " * (255 if i < 1500 else 15)) for i in range(1500 + 24_000)]
+    pieces = cost_packing.pack_documents(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1),
+                                         tokens.vocabulary("word_bpe_49k.json"), 2, False, capacity=512, pair_cost=0.01)
+    cost = (pieces.groupBy("sequence_id").agg(F.sum("length").alias("n"), F.sum(F.col("length") * F.col("length")).alias("pairs"))
+            .filter("n = 512").groupBy(F.expr("sequence_id div 256")).agg(F.avg(512 + 0.01 * F.col("pairs")).alias("cost"), F.count("*").alias("n"))
+            .filter("n = 256").collect())
+    assert len(cost) > 2 and max(r["cost"] for r in cost) < 1.25 * min(r["cost"] for r in cost)
+
+
 def test_private_spans(spark, none):
     # Made-up addresses, numbers and keys.
     texts = ["mail a.b@c.example.org, +1 (555) 010-9999 or 10.0.0.256 and 10.0.0.255", "4111 1111 1111 1111 4111111111111112",
