@@ -9,10 +9,10 @@ tables once in 1,500 times; for 85 % it is once in 25,000.
 
 Candidates are verified on their full sets, without comparing all pairs of a
 bucket. First, each document of a bucket is compared with one pivot, which joins
-most of them. Then only documents of one bucket that are still in different
-components are compared, first by a bound: a bitmap holds, for each class of
-hashes, whether a set has an odd number of them, and no fewer elements than the
-differing bits can differ.
+most of them. Those still apart are compared with the nearest document of another
+component, and only what is apart then with all of them. Which pairs are worth
+it tells a bound: a bitmap holds, for each class of hashes, whether a set has an
+odd number of them, and no fewer elements than the differing bits can differ.
 
 Documents with equal sets are one node throughout, so thousands of copies cost
 no more than one. Sets are held as 64-bit hashes of shingles.
@@ -146,8 +146,9 @@ def _shared_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield kept(slice(None), paired)
 
 
-def _open_pairs(percent: int):
-    """Pairs of one bucket, in different components, that may be similar enough.
+def _open_pairs(percent: int, nearest: bool):
+    """Pairs of one bucket, in different components, that may be similar enough;
+    or only the nearest of each row.
 
     Rows come sorted by bucket, those of its largest component last. Only rows
     outside of that component are held.
@@ -157,6 +158,8 @@ def _open_pairs(percent: int):
         for a, c, size, bits in zip(*held, strict=True):
             least = np.bitwise_count(bitmap ^ bits).sum(axis=1, dtype=np.int64)
             at = np.flatnonzero((component != c) & (least * (100 + percent) <= (n + size) * (100 - percent)))
+            if nearest and len(at):
+                at = at[np.argmin(least[at] / (n[at] + size))][None]
             if len(at):
                 yield np.minimum(node[at], a), np.maximum(node[at], a)
 
@@ -177,7 +180,8 @@ def _open_pairs(percent: int):
                     held.append(tuple(v.copy() for v in rows))
                 for part in held:
                     out.extend(near(part, rows))
-            a, b = (np.concatenate(x) for x in zip(*out, strict=True)) if out else ([], [])
+            # A pair may meet in many tables.
+            a, b = np.unique([np.concatenate(x) for x in zip(*out, strict=True)], axis=1) if out else ([], [])
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
     return scan
@@ -204,6 +208,16 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .filter(100 * F.col("same") >= percent * (F.col("total") - F.col("same"))).select("a", "b"))
 
 
+def _apart(shared: DataFrame, found: DataFrame) -> DataFrame:
+    """Rows of the buckets that hold several components, and whether each is of
+    the largest there."""
+    placed = shared.join(found, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
+    parts = placed.groupBy("bucket", "component").count()
+    several = parts.groupBy("bucket").agg(F.max_by("component", F.struct("count", "component")).alias("largest"),
+                                          F.count("*").alias("parts")).filter("parts > 1")
+    return placed.join(several, "bucket").withColumn("main", F.col("component") == F.col("largest"))
+
+
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80,
                 groups: int = 14, minima: int = 3) -> DataFrame:
     """The id, ``n_shingles``, ``component_id``, ``kept`` and ``text_hash`` of each row.
@@ -221,8 +235,8 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text: str = "text", wor
                                     "digest2 bigint, minima binary, bitmap binary"), "shingle_minima")
     key = ["digest", "digest2"]
     nodes = written(rows.filter("n > 0").groupBy(*key, "n")
-                    .agg(F.min(F.struct("id", "text_hash")).alias("example"), F.first("minima").alias("minima"),
-                         F.first("bitmap").alias("bitmap"))
+                    .agg(F.min("id").alias("lowest_id"), F.min(F.struct("id", "text_hash")).alias("example"),
+                         F.first("minima").alias("minima"), F.first("bitmap").alias("bitmap"))
                     .withColumn("node", F.monotonically_increasing_id()), "shingle_sets")
     shared = written(nodes.select("node", "minima").mapInArrow(_keyed(groups), "bucket bigint, node bigint")
                      .repartition("bucket").sortWithinPartitions("bucket", "node")
@@ -233,20 +247,18 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text: str = "text", wor
                    .mapInArrow(_full_sets(words), "node bigint, shingles array<bigint>"), "compared_sets")
 
     star = shared.filter("node <> pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
-    links = written(_confirmed(star, sets, percent), "pivot_links")
+    links = written(_confirmed(star, sets, percent), "near_copy_links")
     found = connected_components(links)
-    placed = shared.join(found, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
-    parts = placed.groupBy("bucket", "component").count()
-    unlike = parts.groupBy("bucket").agg(F.max_by("component", F.struct("count", "component")).alias("largest"),
-                                         F.count("*").alias("parts")).filter("parts > 1")
-    left = (placed.join(unlike, "bucket").join(nodes.select("node", "n", "bitmap"), "node")
-            .select("bucket", (F.col("component") == F.col("largest")).alias("main"), "node", "component", "n", "bitmap")
-            .repartition("bucket").sortWithinPartitions("bucket", "main")
-            .mapInArrow(_open_pairs(percent), "a bigint, b bigint").distinct())
-    found = connected_components(links.union(_confirmed(left, sets, percent)))
+    for nearest in (True, False):
+        apart = _apart(shared, found).join(nodes.select("node", "n", "bitmap"), "node")
+        pairs = (apart.select("bucket", "main", "node", "component", "n", "bitmap")
+                 .repartition("bucket").sortWithinPartitions("bucket", "main")
+                 .mapInArrow(_open_pairs(percent, nearest), "a bigint, b bigint").distinct())
+        links = written(links.union(_confirmed(pairs, sets, percent)), "near_copy_links")
+        found = connected_components(links)
 
     placed = (nodes.join(found, "node", "left").withColumn("component", F.coalesce("component", "node")))
-    lowest = placed.groupBy("component").agg(F.min("example.id").alias("component_id"))
+    lowest = placed.groupBy("component").agg(F.min("lowest_id").alias("component_id"))
     named = placed.join(lowest, "component").select(*[F.col(k).alias(f"_{k}") for k in key], "component_id")
     same_set = (F.col("digest") == F.col("_digest")) & (F.col("digest2") == F.col("_digest2")) & (F.col("n") > 0)
     out = rows.join(named, same_set, "left")

@@ -57,9 +57,9 @@ def test_components_equal_those_of_all_pairs(spark):
 
 def test_rows_without_id_and_empty_tables(spark):
     text = " ".join(f"w{i}" for i in range(30))
-    docs = spark.createDataFrame([(None, text), (5, text + " end"), (None, "alone")], "doc_id long, text string")
-    out = {(r["doc_id"], r["n_shingles"]): (r["component_id"], r["kept"]) for r in minhash_tables.near_copies(docs, words=2).collect()}
-    assert out == {(None, 29): (5, False), (5, 30): (5, True), (None, 1): (None, True)}
+    docs = spark.createDataFrame([(None, text), (5, text + " end"), (None, "alone"), (7, "a b c"), (None, "a b c")], "doc_id long, text string")
+    out = [(r["doc_id"], r["n_shingles"], r["component_id"], r["kept"]) for r in minhash_tables.near_copies(docs, words=2).collect()]
+    assert set(out) == {(None, 29, 5, False), (5, 30, 5, True), (None, 1, None, True), (7, 2, 7, True), (None, 2, 7, False)}
     assert minhash_tables.near_copies(docs.limit(0)).count() == 0
 
 
