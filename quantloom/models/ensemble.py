@@ -1,9 +1,14 @@
-"""Model training and scoring on MLlib: regime classifier, four-member
+"""Model training and scoring on MLlib: regime classifiers, four-member
 direction ensemble, move regressor, and the time split they train on.
 
 Models pool every target instrument. Splits are on a shared date, so no
 instrument's training rows postdate another's test rows. Training data is
 persisted once before the iterative fits; everything else stays lazy.
+
+Boosted models get as many trees as help on unseen data: a first fit leaves out
+the newest fifth of the training dates and stops when another tree no longer
+improves the predictions for them. The model is then fitted with that many trees
+on all training rows. The number in the settings is the most it can have.
 """
 
 from __future__ import annotations
@@ -11,6 +16,7 @@ from __future__ import annotations
 import json
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.ml.classification import (
     GBTClassificationModel, GBTClassifier, LogisticRegression, LogisticRegressionModel,
@@ -29,10 +35,10 @@ SEED = 42
 
 # Learner settings: "daily" for next-day models, "two_horizon" for the pair of
 # daily and weekly ensembles; "fast" has the same structure with few trees, for
-# trying things out.
+# trying things out. "regime" is the model of one regime against all others.
 PROFILES = {
     "daily": {
-        "regime": dict(numTrees=200, maxDepth=4),
+        "regime": dict(maxIter=200, maxDepth=4, stepSize=0.05),
         "logistic_c": 0.1, "logistic_iter": 1000,
         "gbt_a": dict(maxIter=300, maxDepth=5, stepSize=0.03, subsamplingRate=0.8,
                       featureSubsetStrategy="0.8", minInstancesPerNode=20),
@@ -47,7 +53,7 @@ PROFILES = {
         "gbt_b": dict(maxIter=500, maxDepth=4, stepSize=0.02, subsamplingRate=0.7, minInstancesPerNode=5),
     },
     "fast": {
-        "regime": dict(numTrees=30, maxDepth=4),
+        "regime": dict(maxIter=10, maxDepth=4, stepSize=0.1),
         "logistic_c": 0.1, "logistic_iter": 100,
         "gbt_a": dict(maxIter=12, maxDepth=5, stepSize=0.1, subsamplingRate=0.8,
                       featureSubsetStrategy="0.8", minInstancesPerNode=20),
@@ -57,6 +63,9 @@ PROFILES = {
     },
 }
 MEMBERS = ["logistic", "gbt_a", "forest", "gbt_b"]
+# Share of the training dates that decides on the number of trees, and the least
+# relative gain there that another tree must bring.
+HELD_OUT, LEAST_GAIN = 0.2, 0.02
 
 
 def labelled_rows(features: DataFrame, feature_cols: list[str], targets: list[str]) -> DataFrame:
@@ -118,16 +127,22 @@ def assemble(df: DataFrame, cols: list[str], out: str) -> DataFrame:
 
 @dataclass
 class Bundle:
-    """Fitted models with the ordered feature list and the regime labels."""
+    """Fitted models with the ordered feature list. ``regimes`` has one model
+    for each regime of the training rows."""
     features: list[str]
     scaler: Scaler
-    members: dict
-    regime: object | None = None
-    regime_labels: list[str] = field(default_factory=list)
+    members: dict = field(default_factory=dict)
+    regimes: dict = field(default_factory=dict)
     move: object | None = None
     profile: str = "daily"
     label: str = "target_direction"
 
+    def trees(self) -> dict[str, int]:
+        """Number of trees of each boosted model."""
+        models = {**{n: self.members[n] for n in self.members if n.startswith("gbt")},
+                  **{f"regime {r}": model for r, model in self.regimes.items()}, "move": self.move}
+        return {name: model.getNumTrees for name, model in models.items() if model is not None}
+
     def prepare(self, df: DataFrame) -> DataFrame:
         df = assemble(df, self.features, "features")
         z = [f"{c}_z" for c in self.features]
@@ -144,52 +159,57 @@ def _classifier(name: str, prof: dict, n_train: int):
     return GBTClassifier(seed=SEED, **prof[name])
 
 
+def _boosted(learner, data: DataFrame, trees: int | None):
+    """Fit with the given number of trees, or as many as help on held-out dates."""
+    if trees is None:
+        trial = learner.copy({learner.validationIndicatorCol: "held_out", learner.validationTol: LEAST_GAIN})
+        trees = trial.fit(data).getNumTrees
+    return learner.copy({learner.maxIter: trees}).fit(data)
+
+
 def fit_bundle(train: DataFrame, feature_cols: list[str], profile: str = "daily",
                label: str = "target_direction", with_regime: bool = True,
-               with_move: bool = True, members: list[str] | None = None) -> Bundle:
+               with_move: bool = True, members: list[str] | None = None, trees: dict[str, int] | None = None) -> Bundle:
     """Fit the scaler, the direction members, and optionally the regime and
-    move models on one (persisted) training frame."""
+    move models on one (persisted) training frame. ``trees`` gives boosted
+    models, by their names in ``Bundle.trees``, a known number of trees."""
     prof = PROFILES[profile]
     train = train.persist()
     scaler = Scaler.fit(train, feature_cols)
-    bundle = Bundle(feature_cols, scaler, {}, profile=profile, label=label)
-    data = bundle.prepare(train).withColumn("label", F.col(label).cast("double")).persist()
+    bundle = Bundle(feature_cols, scaler, profile=profile, label=label)
+    held_out = F.col("date") > F.lit(split_date(train, 1 - HELD_OUT)).cast("date")
+    used = ["features", "features_z", "held_out", F.col(label).cast("double").alias("label")]
+    if with_move:
+        used.append("target_return")
+    if with_regime:
+        used.append("regime_label")
+    data = bundle.prepare(regime_labels(train) if with_regime else train).withColumn("held_out", held_out).select(*used).persist()
     n = data.count()
-    jobs = {name: (lambda name=name: _classifier(name, prof, max(n, 1)).fit(data))
-            for name in (MEMBERS if members is None else members)}
+    known = trees or {}
+    jobs = {}
+    for name in MEMBERS if members is None else members:
+        learner = _classifier(name, prof, max(n, 1))
+        jobs[name] = partial(_boosted, learner, data, known.get(name)) if name.startswith("gbt") else partial(learner.fit, data)
     if with_regime:
-        jobs["regime"] = lambda: _fit_regime(data, prof)
+        seen = {r["regime_label"] for r in data.select("regime_label").distinct().collect()}  # at most seven
+        for name in (r for r in config.REGIMES if r in seen):
+            one = data.withColumn("label", (F.col("regime_label") == name).cast("double"))
+            jobs[f"regime {name}"] = partial(_boosted, GBTClassifier(seed=SEED, **prof["regime"]), one, known.get(f"regime {name}"))
     if with_move:
-        jobs["move"] = lambda: GBTRegressor(seed=SEED, labelCol="target_return", **prof["move"]).fit(
-            data.filter(F.col("target_return").isNotNull()))
+        jobs["move"] = partial(_boosted, GBTRegressor(seed=SEED, labelCol="target_return", **prof["move"]),
+                               data.filter(F.col("target_return").isNotNull()), known.get("move"))
     # Independent fits run as concurrent Spark jobs on the same cached data.
     with ThreadPoolExecutor(max_workers=max(1, len(jobs))) as pool:
-        fitted = {k: pool.submit(f) for k, f in jobs.items()}
-        fitted = {k: v.result() for k, v in fitted.items()}
-    for name in jobs:
-        if name == "regime":
-            bundle.regime, bundle.regime_labels = fitted[name]
-        elif name == "move":
-            bundle.move = fitted[name]
-        else:
-            bundle.members[name] = fitted[name]
+        running = {name: pool.submit(job) for name, job in jobs.items()}
+        fitted = {name: job.result() for name, job in running.items()}
+    bundle.move = fitted.pop("move", None)
+    bundle.regimes = {r: fitted.pop(f"regime {r}") for r in config.REGIMES if f"regime {r}" in fitted}
+    bundle.members = fitted
     data.unpersist()
     train.unpersist()
     return bundle
 
 
-def _fit_regime(data: DataFrame, prof: dict):
-    """Forest on the rule-based regime labels; the label order present in the
-    training rows is kept with the model, so predictions decode correctly
-    even when some regimes never occur."""
-    labelled = regime_labels(data)
-    seen = {r["regime_label"] for r in labelled.select("regime_label").distinct().collect()}
-    present = [r for r in config.REGIMES if r in seen]  # at most seven labels
-    idx = F.array_position(F.array(*[F.lit(r) for r in present]), F.col("regime_label")) - 1
-    rdata = labelled.withColumn("label", idx.cast("double"))
-    return RandomForestClassifier(seed=SEED, **prof["regime"]).fit(rdata), present
-
-
 def up_probability(model, df: DataFrame, out: str) -> DataFrame:
     scored = model.transform(df)
     return scored.withColumn(out, vector_to_array("probability")[1]).drop(
@@ -198,7 +218,8 @@ def up_probability(model, df: DataFrame, out: str) -> DataFrame:
 
 def predict(bundle: Bundle, df: DataFrame) -> DataFrame:
     """Member up-probabilities, their equal-weight mean, the expected move,
-    and regime probabilities in the fixed regime order (absent classes 0)."""
+    and regime probabilities in the fixed regime order: each regime's own
+    probability, divided by their sum (0 for a regime absent from training)."""
     out = bundle.prepare(df)
     names = list(bundle.members)
     for name in names:
@@ -207,15 +228,14 @@ def predict(bundle: Bundle, df: DataFrame) -> DataFrame:
     out = out.withColumn("direction_prob", sum(F.col(f"p_{n}") for n in names) / F.lit(float(len(names))))
     if bundle.move is not None:
         out = bundle.move.transform(out).withColumnRenamed("prediction", "expected_move")
-    if bundle.regime is not None:
-        r = bundle.regime.transform(out)
-        probs = vector_to_array("probability")
-        labels = bundle.regime_labels
-        full = F.array(*[(probs[labels.index(name)] if name in labels else F.lit(0.0))
-                         for name in config.REGIMES])
-        r = r.withColumn("regime_probs", full).drop("rawPrediction", "probability", "prediction")
+    if bundle.regimes:
+        for name, model in bundle.regimes.items():
+            out = up_probability(model, out, f"is_{name}")
+        of_all = sum(F.col(f"is_{name}") for name in bundle.regimes)
+        full = F.array(*[F.col(f"is_{name}") / of_all if name in bundle.regimes else F.lit(0.0) for name in config.REGIMES])
+        out = out.withColumn("regime_probs", full).drop(*[f"is_{name}" for name in bundle.regimes])
         best = F.array_max("regime_probs")
-        out = r.withColumns({
+        out = out.withColumns({
             "regime": F.element_at(F.array(*[F.lit(x) for x in config.REGIMES]),
                                    F.array_position("regime_probs", best).cast("int")),
             "regime_probability": best,
@@ -227,22 +247,19 @@ def predict(bundle: Bundle, df: DataFrame) -> DataFrame:
 MODEL_TYPES = {
     "logistic": LogisticRegressionModel, "gbt_a": GBTClassificationModel,
     "forest": RandomForestClassificationModel, "gbt_b": GBTClassificationModel,
-    "regime": RandomForestClassificationModel, "move": GBTRegressionModel,
 }
 
 
 def save_bundle(spark, bundle: Bundle, path: str) -> None:
-    """Save every model with MLlib's writer and the metadata (feature order,
-    scaler, regime labels) as a one-row JSON table beside them."""
-    for name, m in bundle.members.items():
-        m.write().overwrite().save(f"{path}/{name}")
-    if bundle.regime is not None:
-        bundle.regime.write().overwrite().save(f"{path}/regime")
+    """Save every model with MLlib's writer and, last, the metadata (feature
+    order, scaler, models) as a one-row JSON table beside them."""
+    models = {**bundle.members, **{f"regimes/{name}": model for name, model in bundle.regimes.items()}}
     if bundle.move is not None:
-        bundle.move.write().overwrite().save(f"{path}/move")
-    meta = {"features": bundle.features, "scaler": bundle.scaler.to_json(),
-            "members": list(bundle.members), "regime_labels": bundle.regime_labels,
-            "has_regime": bundle.regime is not None, "has_move": bundle.move is not None,
+        models["move"] = bundle.move
+    for name, model in models.items():
+        model.write().overwrite().save(f"{path}/{name}")
+    meta = {"features": bundle.features, "scaler": bundle.scaler.to_json(), "members": list(bundle.members),
+            "regimes": list(bundle.regimes), "has_move": bundle.move is not None,
             "profile": bundle.profile, "label": bundle.label}
     spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1) \
         .write.mode("overwrite").text(f"{path}/bundle_meta")
@@ -250,11 +267,10 @@ def save_bundle(spark, bundle: Bundle, path: str) -> None:
 
 def load_bundle(spark, path: str) -> Bundle:
     meta = json.loads(spark.read.text(f"{path}/bundle_meta").first()[0])
-    members = {n: MODEL_TYPES[n].load(f"{path}/{n}") for n in meta["members"]}
-    regime = MODEL_TYPES["regime"].load(f"{path}/regime") if meta["has_regime"] else None
-    move = MODEL_TYPES["move"].load(f"{path}/move") if meta["has_move"] else None
-    return Bundle(meta["features"], Scaler.from_json(meta["scaler"]), members, regime,
-                  meta["regime_labels"], move, meta["profile"], meta["label"])
+    return Bundle(meta["features"], Scaler.from_json(meta["scaler"]),
+                  {n: MODEL_TYPES[n].load(f"{path}/{n}") for n in meta["members"]},
+                  {n: GBTClassificationModel.load(f"{path}/regimes/{n}") for n in meta["regimes"]},
+                  GBTRegressionModel.load(f"{path}/move") if meta["has_move"] else None, meta["profile"], meta["label"])
 
 
 __all__ = ["PROFILES", "Bundle", "fit_bundle", "predict", "time_split", "save_bundle",

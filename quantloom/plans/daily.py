@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import logging
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +21,8 @@ from quantloom.session import checkpointed, table_path
 from quantloom.sources.sinks import table_exists
 from quantloom.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 
 def signal_scorer(spark: SparkSession, root: str, bundle: ens.Bundle):
     """A function from a bar store to signal records of complete target rows,
@@ -41,12 +46,15 @@ def daily_signal_job(spark: SparkSession, root: str, as_of: str = "2026-06-30")
     """Refresh bars, rebuild features, score each target's latest day up to
     ``as_of`` with the stored models, and upsert the signals.
 
-    A failed refresh goes on with the stored bars; a failed feature build or
-    scoring stops the job before anything is written.
+    Without landed responses it goes on with the stored bars. Any other failure
+    stops the job before a signal is written.
     """
     try:
         bars = prices.refresh_bars(spark, root, as_of).drop("origin")
-    except Exception:  # stale data is better than no signal
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        log.warning("No responses to refresh the bars from: %s", missing)
         bars = prices.stored_bars(spark, root)
     bars = bars.filter(F.col("date") <= F.lit(as_of).cast("date"))
     bundle = pm.stored_bundle(spark, root)
@@ -93,7 +101,10 @@ def dashboard(spark: SparkSession, root: str, as_of: str = "2026-06-24",
     else:
         base = base.withColumn("outlook", F.lit(None).cast(
             "struct<week_start:date,daily_forecasts:string,narrative:string,risk_events:string>"))
-    daily = nw.news_sentiment(t.news_articles).filter(F.col("date") <= F.lit(as_of).cast("date"))
+    # Only the newest day with usable news is scored.
+    articles = t.news_articles.filter(F.col("query_date") <= F.lit(as_of).cast("date"))
+    newest_day = nw.dedupe_articles(nw.pool_articles(articles)).agg(F.max("query_date").alias("query_date"))
+    daily = nw.news_sentiment(articles.join(F.broadcast(newest_day), "query_date", "left_semi"))
     sentiment = daily.agg(F.max_by(F.struct("date", "total_articles", "geopolitical_tension",
                                             "fed_hawkishness", "inflation_scare", "risk_off",
                                             "safe_haven_demand"), "date").alias("sentiment"))

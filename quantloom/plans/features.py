@@ -9,10 +9,9 @@ from quantloom.operators import alignment as al
 from quantloom.operators import features as ft
 from quantloom.operators import macro as mc
 from quantloom.operators import news as nw
-from quantloom.session import table_path
 from quantloom.sources import bars as src
-from quantloom.sources.sinks import table_exists
 from quantloom.sources.tables import Tables
+from quantloom.sources.versions import current_version, mark_finished, version_path
 
 KEY = ["symbol", "date"]
 
@@ -69,19 +68,26 @@ def features_table(spark: SparkSession, root: str, start: str = "2018-01-01") ->
                              i.daily_sentiment, start=start)
 
 
+INPUTS = ["price_bars", "instruments", "series_observations", "news_articles"]
+
+
+def write_features(spark: SparkSession, root: str, path: str) -> None:
+    features_table(spark, root).write.mode("overwrite").partitionBy("symbol").parquet(path + "/rows")
+
+
 def build_features(spark: SparkSession, root: str) -> DataFrame:
     """Build the feature table and store it, partitioned by symbol."""
-    path = table_path(spark, "features", root)
-    features_table(spark, root).write.mode("overwrite").partitionBy("symbol").parquet(path)
-    return spark.read.parquet(path).select(*KEY, *ft.BASE_FEATURES, *ft.TARGETS)
+    path = version_path(spark, "features", root, INPUTS)
+    write_features(spark, root, path)
+    mark_finished(spark, path)
+    return load_features(spark, root)
 
 
 def load_features(spark: SparkSession, root: str) -> DataFrame:
-    """The stored feature table; built first when it does not exist yet."""
-    path = table_path(spark, "features", root)
-    if not table_exists(spark, path):
-        return build_features(spark, root)
-    return spark.read.parquet(path).select(*KEY, *ft.BASE_FEATURES, *ft.TARGETS)
+    """The feature table of the inputs as they are now, built first if it is
+    not stored yet."""
+    path = current_version(spark, "features", root, INPUTS, lambda new: write_features(spark, root, new))
+    return spark.read.parquet(path + "/rows").select(*KEY, *ft.BASE_FEATURES, *ft.TARGETS)
 
 
 def complete_rows(spark: SparkSession, root: str) -> DataFrame:

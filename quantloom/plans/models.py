@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quantloom import config
@@ -20,8 +20,9 @@ from quantloom.operators import features as ft
 from quantloom.operators import metrics as m
 from quantloom.operators import scoring as sc
 from quantloom.operators import signals as sg
+from quantloom.plans.evaluation import export_report
 from quantloom.plans.features import features_table, load_features
-from quantloom.session import checkpointed, table_path
+from quantloom.session import checkpointed, run_path, table_path
 from quantloom.sources.sinks import table_exists
 
 KEY = ["symbol", "date"]
@@ -111,7 +112,7 @@ def train_and_holdout(spark: SparkSession, root: str, train_end: str | None = No
 def stored_bundle(spark: SparkSession, root: str) -> ens.Bundle:
     """The stored model bundle, trained and saved first if there is none."""
     path = table_path(spark, "models", root)
-    if not table_exists(spark, path + "/bundle_meta"):
+    if not table_exists(spark, path + "/bundle_meta/_SUCCESS"):
         _, train, _, _ = split(spark, root)
         ens.save_bundle(spark, ens.fit_bundle(train, ft.BASE_FEATURES, PROFILE), path)
     return ens.load_bundle(spark, path)
@@ -180,12 +181,22 @@ def score_signals(spark: SparkSession, root: str) -> DataFrame:
 
 def two_horizon_split(spark: SparkSession, root: str):
     """Labelled rows of the enhanced features, split after the first 80% of dates."""
-    enhanced = ft.enhanced_features(load_features(spark, root))
+    enhanced = with_weekly_end(ft.enhanced_features(load_features(spark, root)))
     rows = ens.labelled_rows(enhanced, ft.ENHANCED_FEATURES,
                              ["target_direction", "target_weekly_direction"]).persist()
     return ens.time_split(rows)
 
 
+def with_weekly_end(rows: DataFrame) -> DataFrame:
+    """Adds ``weekly_end``, the day whose close settles the five-day label."""
+    return rows.withColumn("weekly_end", F.lead("date", 5).over(Window.partitionBy("symbol").orderBy("date")))
+
+
+def settled_by(train: DataFrame, end: str) -> DataFrame:
+    """Rows whose five-day label uses no return after ``end``."""
+    return train.filter(F.col("weekly_end") <= F.lit(end).cast("date"))
+
+
 def fit_horizon(train: DataFrame, label: str, profile: str, members: list[str] | None = None) -> ens.Bundle:
     return ens.fit_bundle(train, ft.ENHANCED_FEATURES, profile, label, with_regime=False, with_move=False,
                           members=members)
@@ -195,7 +206,7 @@ def two_horizon_predictions(spark: SparkSession, root: str, profile: str = "two_
     """Test predictions of a daily and a weekly ensemble on the enhanced features."""
     train, test, end = two_horizon_split(spark, root)
     with ThreadPoolExecutor(max_workers=2) as pool:
-        daily, weekly = pool.map(lambda label: fit_horizon(train, label, profile),
+        daily, weekly = pool.map(lambda rows, label: fit_horizon(rows, label, profile), [train, settled_by(train, end)],
                                  ["target_direction", "target_weekly_direction"])
     d = ens.predict(daily, test).select(*KEY, "direction_prob", "target_direction", "target_return")
     w = ens.predict(weekly, test).select(*KEY, F.col("direction_prob").alias("weekly_prob"),
@@ -269,50 +280,56 @@ def two_horizon_ensemble(spark: SparkSession, root: str, profile: str = "two_hor
             .withColumn("train_end", F.lit(end).cast("date")))
 
 
-def walk_forward_path(spark: SparkSession, root: str, start: str, profile: str) -> str:
-    return table_path(spark, f"walk_forward_predictions/{profile}_{start}", root)
-
-
 def walk_forward_predictions(spark: SparkSession, root: str, start: str = config.WALK_FORWARD_START,
-                             parallelism: int = 4, profile: str = PROFILE) -> DataFrame:
+                             parallelism: int = 6, profile: str = PROFILE) -> DataFrame:
     """Refit every model for each walk-forward fold on the rows before it,
     predict its test block and write the predictions of all folds as a table.
 
     Fold starts are shared by all instruments, so one pooled fit per fold
-    trains on every instrument's earlier rows. The few fold fits run as
-    concurrent Spark jobs from a small thread pool.
+    trains on every instrument's earlier rows. The first fold decides how many
+    trees its boosted models need, and the later ones, which run as concurrent
+    Spark jobs, are given as many.
     """
     rows = labelled_features(spark, root).persist()
-    folds = sg.walk_forward_folds(rows, start)
+    folds = sg.walk_forward_folds(rows, start).persist()
     bounds = sorted({(r["fold"], str(r["test_start"])) for r in
                      folds.select("fold", "test_start").distinct().collect()})  # fold list
+    if not bounds:
+        raise ValueError("no walk-forward fold has enough training and test rows")
     stride = config.WALK_FORWARD_BLOCK_DAYS
+    parts = run_path(spark, "walk_forward")
 
-    def run(fold_start):
-        fold, s = fold_start
-        d0 = F.lit(s).cast("date")
-        train = rows.filter(F.col("date") < d0)
-        test = rows.filter((F.col("date") >= d0) & (F.col("date") <= F.date_add(d0, stride)))
-        bundle = ens.fit_bundle(train, ft.BASE_FEATURES, profile)
-        return ens.predict(bundle, test).withColumn("fold", F.lit(fold)).select(
-            "symbol", "fold", "date", "member_probs", "direction_prob", "expected_move",
-            "regime_probs", "regime", "target_direction", "target_return")
+    def run(fold: int, test_start: str, trees: dict[str, int] | None = None) -> dict[str, int]:
+        first_day = F.lit(test_start).cast("date")
+        test = rows.filter(F.col("date").between(first_day, F.date_add(first_day, stride)))
+        bundle = ens.fit_bundle(rows.filter(F.col("date") < first_day), ft.BASE_FEATURES, profile, trees=trees)
+        ens.predict(bundle, test).select(*PREDICTION_COLS).write.parquet(f"{parts}/fold={fold}")
+        return bundle.trees()
 
+    trees = run(*bounds[0])
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        parts = list(pool.map(run, bounds))
-    if not parts:
-        raise ValueError("no walk-forward fold has enough training and test rows")
-    preds = parts[0]
-    for p in parts[1:]:
-        preds = preds.unionByName(p)
-    preds = preds.join(folds.select("symbol", "fold"), ["symbol", "fold"], "left_semi")
-    path = walk_forward_path(spark, root, start, profile)
+        list(pool.map(lambda bound: run(*bound, trees), bounds[1:]))
+    preds = (spark.read.parquet(parts).join(folds.select("symbol", "fold"), ["symbol", "fold"], "left_semi")
+             .select("symbol", "fold", *PREDICTION_COLS[1:]))
+    path = table_path(spark, f"walk_forward_predictions/{profile}_{start}", root)
     preds.write.mode("overwrite").partitionBy("fold").parquet(path)
+    rows.unpersist()
+    folds.unpersist()
     return spark.read.parquet(path).select(*preds.columns)
 
 
+PREDICTION_COLS = ["symbol", "date", "member_probs", "direction_prob", "expected_move", "regime_probs", "regime",
+                   "target_direction", "target_return"]
+
+
 def walk_forward_evaluate(spark: SparkSession, root: str, start: str = config.WALK_FORWARD_START,
                           profile: str = PROFILE) -> DataFrame:
     """Metrics of every walk-forward fold, from models refitted for it on the
-    inputs as they are now. The predictions behind them are written as well."""
-    return m.fold_metrics(walk_forward_predictions(spark, root, start, profile=profile))
+    inputs as they are now, and the ``summary`` of each metric over the symbol's
+    folds. The predictions and a report are written as well."""
+    folds = checkpointed(m.fold_metrics(walk_forward_predictions(spark, root, start, profile=profile)))
+    summary = m.fold_summary(folds).persist()
+    export_report(folds, summary, table_path(spark, f"walk_forward_report/{profile}_{start}", root),
+                  {"start": start, "profile": profile, "test_days": config.WALK_FORWARD_BLOCK_DAYS})
+    entries = F.collect_list(F.struct("metric", F.struct("mean", "std", "min", "max")))
+    return folds.join(summary.groupBy("symbol").agg(F.map_from_entries(entries).alias("summary")), "symbol")

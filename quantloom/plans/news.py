@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from quantloom.operators import news as op
 from quantloom.session import checkpointed, table_path
 from quantloom.sources import news as src
-from quantloom.sources.sinks import month_of, overwrite_partitions, replace_keys, table_exists
+from quantloom.sources.sinks import month_of, overwrite_partitions, replace_keys
 from quantloom.sources.tables import Tables
+from quantloom.sources.versions import current_version
 
 
 def _deduped(spark: SparkSession, root: str) -> DataFrame:
@@ -39,7 +40,9 @@ def daily_sentiment(spark: SparkSession, root: str) -> DataFrame:
 
 def sentiment_calendar(spark: SparkSession, root: str, as_of: str = "2026-06-30",
                        days_back: int = 30) -> DataFrame:
-    return op.sentiment_calendar(daily_sentiment(spark, root), as_of, days_back)
+    last = F.lit(as_of).cast("date")
+    shown = Tables(spark, root).news_articles.filter(F.col("query_date").between(F.date_sub(last, days_back), last))
+    return op.sentiment_calendar(op.news_sentiment(shown), as_of, days_back)
 
 
 def write_daily_sentiment(daily: DataFrame, path: str) -> DataFrame:
@@ -66,6 +69,14 @@ def parse_articles(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path + "/articles")
 
 
+def write_articles(spark: SparkSession, root: str, path: str) -> None:
+    """Store the articles by month, and the sentiment of all their days."""
+    articles = Tables(spark, root).news_articles
+    overwrite_partitions(articles.withColumn("month", month_of("query_date")).hint("rebalance", "month"), path + "/articles", ["month"])
+    daily = op.news_sentiment(articles)  # a row per day
+    daily.withColumn("month", month_of("date")).coalesce(1).write.mode("overwrite").partitionBy("month").parquet(path + "/daily")
+
+
 def news_refresh_job(spark: SparkSession, root: str, language: str = "en") -> DataFrame:
     """Merge landed search responses into the stored articles and bring the
     daily sentiment up to date.
@@ -73,31 +84,23 @@ def news_refresh_job(spark: SparkSession, root: str, language: str = "en") -> Da
     The newest response to a search replaces the stored articles of that
     search. Only months with new responses are rewritten and only their days
     are scored again. Every run starts from the responses and replaces what
-    they cover, so a run after a stop repeats no article and no day.
+    they cover, so a run after a stop repeats no article and no day. When the
+    raw articles change, both tables are built anew from them first.
     """
-    t = Tables(spark, root)
-    path = table_path(spark, "refreshed_news", root)
-    stored_at, daily_at = path + "/articles", path + "/daily"
-    payloads = t.news_payloads.filter(F.col("language") == language)
+    path = current_version(spark, "refreshed_news", root, ["news_articles"], lambda new: write_articles(spark, root, new))
+    payloads = Tables(spark, root).news_payloads.filter(F.col("language") == language)
     src.rejected_searches(payloads).write.mode("overwrite").parquet(path + "/rejected")
     fresh = checkpointed(src.newest_responses(src.parse_articles(payloads)))
     days = fresh.select("query_date").distinct()
 
     month = month_of("query_date")
-    if table_exists(spark, stored_at + "/_SUCCESS"):
-        months = days.select(month.alias("month")).distinct()
-        stored = spark.read.parquet(stored_at).join(months, "month", "left_semi")
-    else:
-        stored = t.news_articles
-    merged = checkpointed(src.replace_searches(stored, fresh).withColumn("month", month))
-    overwrite_partitions(merged, stored_at, ["month"])
-
-    articles = spark.read.parquet(stored_at).select(*src.ARTICLE_COLS)
-    if table_exists(spark, daily_at + "/_SUCCESS"):
-        again = op.news_sentiment(articles.join(days, "query_date", "left_semi"))
-        kept = spark.read.parquet(daily_at).join(days, F.col("date") == F.col("query_date"), "left_anti")
-        daily = checkpointed(kept.unionByName(again))  # a row per day
-    else:
-        daily = op.news_sentiment(articles)
-    daily.coalesce(1).write.mode("overwrite").parquet(daily_at)
-    return spark.read.parquet(daily_at).select(*op.SENTIMENT_COLUMNS)
+    months = days.select(month.alias("month")).distinct()
+    stored = spark.read.parquet(path + "/articles").join(F.broadcast(months), "month", "left_semi")
+    merged = checkpointed(src.replace_searches(stored.select(*src.ARTICLE_COLS), fresh).withColumn("month", month))
+    overwrite_partitions(merged.hint("rebalance", "month"), path + "/articles", ["month"])
+
+    again = op.news_sentiment(merged.join(days, "query_date", "left_semi").select(*src.ARTICLE_COLS))
+    # A day that no longer has news keeps an empty row, which replaces its old one.
+    daily = days.select(F.col("query_date").alias("date")).join(again, "date", "left")
+    return (write_daily_sentiment(daily, path + "/daily").filter("total_articles is not null")
+            .select(*op.SENTIMENT_COLUMNS))

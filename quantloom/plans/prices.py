@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quantloom.operators import indicators as ind
-from quantloom.session import table_path
+from quantloom.session import checkpointed, table_path
 from quantloom.sources import bars as src
-from quantloom.sources.sinks import table_exists
+from quantloom.sources.sinks import overwrite_partitions
 from quantloom.sources.tables import Tables
+from quantloom.sources.versions import current_version
 
 KEY = ["symbol", "date"]
 
@@ -25,19 +26,18 @@ def stored_bars(spark: SparkSession, root: str) -> DataFrame:
     return src.bar_store(Tables(spark, root).price_bars)
 
 
-def write_bar_store(spark: SparkSession, root: str, path: str | None = None) -> str:
+def write_bar_store(spark: SparkSession, root: str, path: str) -> None:
     """Write the bar store partitioned by year, and weekend bars to a
     quarantine table beside it. Overwrites, so a rerun after a stop is safe."""
-    path = path or table_path(spark, "bar_store", root)
     raw = Tables(spark, root).price_bars
     (src.bar_store(raw).withColumn("origin", F.lit("store")).withColumn("year", F.year("date"))
         .write.mode("overwrite").partitionBy("year").parquet(path + "/bars"))
     src.weekend_bars(raw).write.mode("overwrite").parquet(path + "/quarantine")
-    return path
 
 
 def bar_store(spark: SparkSession, root: str) -> DataFrame:
-    path = write_bar_store(spark, root)
+    path = table_path(spark, "bar_store", root)
+    write_bar_store(spark, root, path)
     return (spark.read.parquet(path + "/bars")
             .select("symbol", "date", *src.PRICE_COLS, "ingested_at"))
 
@@ -53,30 +53,23 @@ def parse_quote_payloads(spark: SparkSession, root: str) -> DataFrame:
 
 def refresh_bars(spark: SparkSession, root: str, as_of: str = "2026-06-30",
                  lookback_days: int = 3) -> DataFrame:
-    """Merge freshly parsed bars into the written bar store.
+    """Merge freshly parsed bars into a bar store of their own.
 
-    Only the year partitions holding a changed key are rewritten (dynamic
-    partition overwrite). The merged rows are checkpointed before the write,
-    so the job never overwrites the files it is reading, and a rerun after a
-    stop writes the same partitions again instead of adding rows.
+    The store is built from the bars as they are now and built anew when they
+    change. Only the year partitions that the fresh bars touch are read and
+    rewritten. The merged rows are checkpointed before the write, so the job
+    never overwrites the files it is reading, and a rerun after a stop writes
+    the same partitions again instead of adding rows.
     """
-    path = table_path(spark, "bar_store", root)
-    bars_path = path + "/bars"
-    if not table_exists(spark, bars_path):  # first run: build the store
-        write_bar_store(spark, root, path)
-    stored = spark.read.parquet(bars_path)
-    fresh = src.parse_quote_payloads(Tables(spark, root).quote_payloads)
-    merged = src.merge_increment(stored, fresh, as_of, lookback_days)
-    touched_years = fresh.select(F.year("date").alias("year")).distinct()
-    changed = (merged.withColumn("year", F.year("date"))
-               .join(touched_years, "year", "left_semi")
-               .join(stored.select(*KEY, "ingested_at"), KEY, "left")
-               .checkpoint(eager=True))
-    (changed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("year").parquet(bars_path))
-    out = spark.read.parquet(bars_path)
-    return out.select(*KEY, *src.PRICE_COLS,
-                      F.coalesce(F.col("origin"), F.lit("store")).alias("origin"))
+    path = current_version(spark, "refreshed_bars", root, ["price_bars"],
+                           lambda new: write_bar_store(spark, root, new)) + "/bars"
+    stored = spark.read.parquet(path)
+    fresh = checkpointed(src.parse_quote_payloads(Tables(spark, root).quote_payloads))
+    touched = stored.join(F.broadcast(fresh.select(F.year("date").alias("year")).distinct()), "year", "left_semi")
+    merged = src.merge_increment(touched, fresh, as_of, lookback_days)
+    changed = checkpointed(merged.join(touched.select(*KEY, "ingested_at"), KEY, "left").withColumn("year", F.year("date")))
+    overwrite_partitions(changed, path, ["year"])
+    return spark.read.parquet(path).select(*KEY, *src.PRICE_COLS, F.coalesce("origin", F.lit("store")).alias("origin"))
 
 
 def _indicator(spark: SparkSession, root: str, op, cols: list[str]) -> DataFrame:

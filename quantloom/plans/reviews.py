@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quantloom.session import table_path
 from quantloom.sources import bars as src
 from quantloom.sources.tables import Tables
 
@@ -25,6 +26,14 @@ def event_accuracy(signals: DataFrame, events: DataFrame) -> DataFrame:
             .filter(F.col("n") >= MIN_SIGNALS))
 
 
+def unreadable_outlooks(outlooks: DataFrame) -> DataFrame:
+    """Outlooks whose forecasts cannot be scored, with the reason."""
+    reason = (F.when(F.col("daily_forecasts").isNull(), "no_forecasts")
+              .when(F.try_parse_json("daily_forecasts").isNull(), "broken_json")
+              .when(F.from_json("daily_forecasts", FORECASTS).isNull(), "not_a_list"))
+    return outlooks.withColumn("reason", reason).filter("reason is not null")
+
+
 def outlook_errors(outlooks: DataFrame, bars: DataFrame) -> DataFrame:
     """Price-target error and direction accuracy per symbol and days ahead.
 
@@ -54,5 +63,7 @@ def accuracy_by_event(spark: SparkSession, root: str) -> DataFrame:
 
 
 def outlook_review(spark: SparkSession, root: str) -> DataFrame:
+    """Errors of the readable outlooks; the others are written to a quarantine table."""
     t = Tables(spark, root)
+    unreadable_outlooks(t.weekly_outlooks).write.mode("overwrite").parquet(table_path(spark, "unreadable_outlooks", root))
     return outlook_errors(t.weekly_outlooks, src.bar_store(t.price_bars))

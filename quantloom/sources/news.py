@@ -35,6 +35,8 @@ def _utc_time(text: Column, pattern: str) -> Column:
 
 def _parsed(payloads: DataFrame) -> DataFrame:
     """Adds ``articles`` and ``reason``, why a response gives no rows."""
+    # An object that repeats a key is valid JSON; by default Spark rejects it.
+    payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     articles = F.from_json("payload", ARTICLE_JSON, {"mode": "PERMISSIVE"})["articles"]
     return payloads.withColumn("articles", articles).withColumn(
         "reason", F.when(F.try_parse_json("payload").isNull(), "broken_json")

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+from itertools import permutations
 
 import pytest
 from pyspark.ml.functions import vector_to_array
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from quantloom.models import contributions as shap
 from quantloom.models import ensemble as ens
 from quantloom.operators import metrics as m
+from quantloom.operators.features import regime_labels
 from quantloom.plans import models
 
 FEATURES = ["f1", "f2", "f3"]
@@ -46,6 +48,66 @@ def test_planted_signal_is_learned_out_of_sample(table):
     assert len(regimes) == 7 and sum(regimes) == pytest.approx(1.0)
 
 
+def test_boosting_stops_where_more_trees_do_not_help(table):
+    """Noise needs few trees; settings are the most a model can have."""
+    noise = table.withColumn("target_direction", (F.xxhash64("symbol", "date") % 2 == 0).cast("int"))
+    fit = lambda rows, **more: ens.fit_bundle(rows, FEATURES, "fast", with_regime=False, with_move=False, members=["gbt_b"], **more)
+    assert fit(noise).trees()["gbt_b"] <= 2 < fit(table).trees()["gbt_b"] <= 10
+    assert fit(noise, trees={"gbt_b": 4}).trees() == {"gbt_b": 4}
+
+
+def test_planted_regimes_are_learned_out_of_sample(table):
+    """One model for each regime, whose probabilities add up to one."""
+    days = table.withColumns({"vix_change": F.when(F.col("f1") > 1, 0.1).otherwise(0.0), "spx_return": F.col("f2") / 50,
+                              "dxy_return": F.col("f3") / 200, "real_yield_change": F.lit(0.0), "cpi_surprise": F.lit(0.0),
+                              "momentum_20d": F.col("f2") / 40})
+    cols = ["vix_change", "spx_return", "dxy_return", "momentum_20d"]
+    train, test, _ = ens.time_split(days)
+    bundle = ens.fit_bundle(train, cols, "fast", members=[], with_move=False)
+    assert set(bundle.regimes) == {"risk_off", "usd_dominant", "range_bound", "trend"}
+    out = ens.predict(bundle, regime_labels(test)).select("regime", "regime_label", "regime_probs").collect()
+    assert all(sum(r["regime_probs"]) == pytest.approx(1) and len(r["regime_probs"]) == 7 for r in out)
+    assert sum(r["regime"] == r["regime_label"] for r in out) > 0.9 * len(out)
+
+
+def test_weekly_training_labels_end_before_the_test_period(table):
+    """No return of the test period reaches a five-day training label."""
+    rows = models.with_weekly_end(table)
+    train, test, end = ens.time_split(rows)
+    used = models.settled_by(train, end)
+    last = used.groupBy("symbol").agg(F.max("date").alias("last"), F.max("weekly_end").alias("label_end")).collect()
+    first_test = test.agg(F.min("date")).first()[0]
+    assert all(r["label_end"] < first_test and (r["label_end"] - r["last"]).days == 5 for r in last)
+    assert train.count() - used.count() == 2 * 5
+
+
+def test_contributions_equal_shapley_values(spark, table):
+    """Against the definition: weighted gains over all orders of the features."""
+    model = ens.fit_bundle(table, FEATURES, "fast", with_regime=False, with_move=False, members=["gbt_b"]).members["gbt_b"]
+    trees, weights = shap.tree_tables(spark, model)
+
+    def expected(tree, node, row, known):
+        feature, threshold, left, right, cover, value = tree[node]
+        if left < 0:
+            return value
+        if feature in known:
+            return expected(tree, left if row[feature] <= threshold else right, row, known)
+        return sum(expected(tree, child, row, known) * tree[child][4] for child in (left, right)) / cover
+
+    def value(row, known):
+        return 2 * sum(w * expected(t, 0, row, known) for t, w in zip(trees, weights, strict=True))
+
+    rows = table.filter("date < '2020-01-07'")
+    inputs = {(r["symbol"], r["date"]): [r[f] for f in FEATURES] for r in rows.collect()}
+    for r in shap.contributions(rows, model, FEATURES, ["symbol", "date"]).collect():
+        row = inputs[r["symbol"], r["date"]]
+        shares = [0.0] * 3
+        for order in permutations(range(3)):
+            for i, feature in enumerate(order):
+                shares[feature] += (value(row, set(order[:i + 1])) - value(row, set(order[:i]))) / 6
+        assert r["contributions"] == pytest.approx(shares, abs=1e-9)
+
+
 def test_contributions_add_up_to_the_models_log_odds(spark, table):
     train, test, _ = ens.time_split(table)
     bundle = ens.fit_bundle(train, FEATURES, "fast", with_regime=False, with_move=False,

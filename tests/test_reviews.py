@@ -20,3 +20,11 @@ def test_newest_forecast_of_a_day_is_scored(spark):
     # Both count at one day ahead: 10 % too high and right; 10 % too low and right, as flat is down.
     assert [(r["horizon"], r["n"], r["direction_accuracy"]) for r in out] == [(1, 2, 1.0)]
     assert out[0]["mean_abs_error"] == pytest.approx(0.1)
+
+
+def test_unreadable_outlooks_are_set_aside_with_a_reason(spark):
+    # Made-up forecasts, most of them broken on purpose.
+    texts = ['[{"date":"2024-05-07"}]', '[{"date":"2024-', None, '"soon"']
+    outlooks = spark.createDataFrame(list(enumerate(texts)), "outlook_id long, daily_forecasts string")
+    out = {r["outlook_id"]: r["reason"] for r in reviews.unreadable_outlooks(outlooks).collect()}
+    assert out == {1: "broken_json", 2: "no_forecasts", 3: "not_a_list"}

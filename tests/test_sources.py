@@ -53,6 +53,12 @@ def test_both_layouts_parse_in_response_order(spark):
     assert [r["reason"] for r in rejected] == [reason for _, reason in REJECTED]
 
 
+def test_a_repeated_key_is_valid_json(spark):
+    # Made-up response.
+    twice = payloads(spark).limit(1).withColumn("payload", F.lit('{"status":"ok","status":"ok","articles":[{"title":"a"}]}'))
+    assert [r["title"] for r in ns.parse_articles(twice).collect()] == ["a"] and ns.rejected_searches(twice).count() == 0
+
+
 def test_newest_response_replaces_a_search(spark):
     older = ns.parse_articles(payloads(spark))
     newer = older.filter("query = 'gold price' and position = 0").withColumns({
