@@ -67,14 +67,18 @@ def exact_mean_close(n: int) -> Column:
     return close_sum_units(n).cast("double") / F.lit(float(n * PRICE_UNITS))
 
 
-def half_even_cents(sum_col: str, n: int) -> Column:
-    """The mean ``sum / n`` (sum in price units) rounded half-even to cents,
-    by integer division, so a mean exactly on a half cent is a true tie."""
-    d = n * PRICE_UNITS // 100
-    q = F.expr(f"`{sum_col}` div {d}")
-    r = F.expr(f"`{sum_col}` % {d}")
-    up = (r * 2 > d) | ((r * 2 == d) & (q % 2 == 1))
-    return (q + F.when(up, 1).otherwise(0)).cast("double") / F.lit(100.0)
+def half_even_cents(whole: Column, fraction: Column, n: int) -> Column:
+    """The mean of n prices rounded half-even to cents, given the sums of their
+    whole parts and of their fractions (in price units). All steps are whole
+    numbers in longs, so a mean exactly on a half cent is a true tie."""
+    unit = PRICE_UNITS // 100
+    whole_part = lambda a, b: F.call_function("div", a, b)
+    rest = F.pmod(whole * 100, F.lit(n))
+    left, per_cent = rest * unit + fraction, F.lit(n * unit)
+    over = F.pmod(left, per_cent)
+    cents = whole_part(whole * 100 - rest, F.lit(n)) + whole_part(left - over, per_cent)
+    up = (over * 2 > per_cent) | ((over * 2 == per_cent) & (cents % 2 != 0))
+    return (cents + F.when(up, 1).otherwise(0)).cast("double") / F.lit(100.0)
 
 
 def exact_percentile(c: str, q: float, n: int) -> Column:
@@ -294,17 +298,24 @@ def ma_signals(bars: DataFrame, periods=None) -> DataFrame:
     bullish/bearish reading of the close against it and the distance in
     percent; kept as an array of the periods present."""
     periods = periods or config.MA_PERIODS
-    b = bars.withColumns({f"_sum{n}": close_sum_units(n) for n in periods})
+    # One running sum each serves all periods: the last n bars are a difference.
+    so_far = W().rowsBetween(Window.unboundedPreceding, 0)
+    whole = F.floor("close")
+    fraction = F.round((F.col("close") - whole) * F.lit(float(PRICE_UNITS))).cast("long")
+    b = bars.withColumns({"_whole": F.sum(whole).over(so_far), "_fraction": F.sum(fraction).over(so_far),
+                          "_closes": F.count("close").over(so_far)})
+    last = lambda c, n: F.col(c) - F.coalesce(F.lag(c, n).over(W()), F.lit(0))
+    b = b.withColumns({f"{c}{n}": last(c, n) for c in ("_whole", "_fraction", "_closes") for n in periods})
+    b = b.withColumns({f"_mean{n}": half_even_cents(F.col(f"_whole{n}"), F.col(f"_fraction{n}"), n) for n in periods})
     items = []
     for n in periods:
-        value = half_even_cents(f"_sum{n}", n)
+        value = F.col(f"_mean{n}")
         item = F.struct(F.lit(n).alias("period"), value.alias("value"),
                         F.when(F.col("close") > value, "Bullish").otherwise("Bearish").alias("signal"),
                         round_half_even(F.lit(100.0) * (F.col("close") - value) / value, 2)
                         .alias("distance_pct"))
-        items.append(F.when(full_frame("close", n), item))
-    return (b.withColumn("ma_signals", F.array_compact(F.array(*items)))
-             .drop(*[f"_sum{n}" for n in periods]))
+        items.append(F.when(F.col(f"_closes{n}") == n, item))
+    return b.select(*bars.columns, F.array_compact(F.array(*items)).alias("ma_signals"))
 
 
 def ma_cross(bars: DataFrame, fast: int = 50, slow: int = 200) -> DataFrame:

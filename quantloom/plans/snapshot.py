@@ -37,8 +37,9 @@ def bollinger(spark, root):
 
 
 def ma_signals(spark, root):
+    # A plain inline would filter on the size of the array first and compute it twice.
     return (sn.ma_signals(_bars(spark, root))
-            .select(*KEY, F.inline("ma_signals"))
+            .select(*KEY, F.inline_outer("ma_signals")).filter("period is not null")
             .select(*KEY, F.col("period").cast("int").alias("period"), "value", "signal",
                     "distance_pct"))
 
