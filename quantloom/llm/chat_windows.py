@@ -65,8 +65,9 @@ def format_conversations(turns: DataFrame, budget: int = 2048, history: int = 25
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``. Rows go by
     ``turn`` (NULL last), then role and text; repeated rows are turns of their
     own. A null text or role counts as empty. ``tokens`` names a column with
-    token counts; without it they are estimated. Only a turn that is longer
-    than the budget leaves makes a longer window. Other columns are not read.
+    token counts; without it they are estimated. A window exceeds the budget only
+    if the system turn does, or leaves too little for one whole turn. Other
+    columns are not read.
     """
     count = F.col(tokens) if tokens else estimated_tokens(F.coalesce("text", F.lit("")))
     rows = _placed(turns.select(
@@ -76,10 +77,15 @@ def format_conversations(turns: DataFrame, budget: int = 2048, history: int = 25
     system = (rows.filter("role = 'system'").groupBy(F.col("conv").alias("_conv"))
               .agg(F.min_by(F.struct("start", "tokens", "text"), "start").alias("system")))
     same = F.col("conv").eqNullSafe(F.col("_conv"))
-    narrow = system.select("_conv", F.col("system.start").alias("_system"),
-                           F.greatest(F.lit(budget // 4), budget - history - F.col("system.tokens")).alias("_share"))
-    rows = (rows.join(narrow, same, "left").drop("_conv")
-            .withColumn("share", F.coalesce("_share", F.lit(budget - history)))
+    # A long system turn first takes the room of repeated turns, down to a quarter
+    # of the budget for new ones, then theirs. One that fills the budget by
+    # itself is repeated no more often than that quarter asks for.
+    room = budget - F.coalesce(F.col("_tokens"), F.lit(0))
+    least = F.lit(budget // 4)
+    fits = room > 0
+    rows = (rows.join(system.select("_conv", F.col("system.start").alias("_system"), F.col("system.tokens").alias("_tokens")), same, "left")
+            .withColumn("history", F.when(fits, F.greatest(F.lit(0), F.least(F.lit(history), room - least))).otherwise(0))
+            .withColumn("share", F.when(fits, room - F.col("history")).otherwise(least)).drop("_conv", "_tokens")
             .withColumn("part", F.floor(F.col("start") / F.col("share")))
             .withColumn("end", F.col("start") + F.col("tokens"))
             .withColumn("crosses", F.floor((F.col("end") - 1) / F.col("share")) > F.col("part")))
@@ -94,9 +100,9 @@ def format_conversations(turns: DataFrame, budget: int = 2048, history: int = 25
     place = lambda window, new: F.struct(window.cast("long").alias("window"), F.lit(new).alias("new"))
     places = F.array_compact(F.array(
         place(2 * F.col("part") + F.col("crosses").cast("long"), True),
-        F.when(may_repeat & ~F.col("crosses") & (F.col("cross_start") - F.col("start") <= history),
+        F.when(may_repeat & ~F.col("crosses") & (F.col("cross_start") - F.col("start") <= F.col("history")),
                place(2 * F.col("part") + 1, False)),
-        F.when(may_repeat & (F.col("next_start") - F.col("start") <= history),
+        F.when(may_repeat & (F.col("next_start") - F.col("start") <= F.col("history")),
                place(2 * F.floor(F.col("next_start") / F.col("share")), False))))
     windows = (rows.select("conv", "start", escaped(F.col("role")).alias("role"), escaped(F.col("text")).alias("text"),
                            F.explode(places).alias("place"))

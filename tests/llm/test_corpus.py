@@ -267,6 +267,19 @@ def test_chat_round_trip(spark):
     assert chat_windows.format_conversations(turns.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("system", [0, 50, 700, 900, 1000])
+def test_windows_keep_to_the_budget(spark, system):
+    """Whatever the system turn takes, if it leaves room for a turn. Made-up turns."""
+    rows = [(1, 0, "system", "s " * system)] * bool(system) + [(1, t, ["assistant", "user"][t % 2], "w " * (t % 16)) for t in range(1, 300)]
+    windows = chat_windows.format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"),
+                                                budget=1024, history=256)
+    size = (chat_windows.estimated_tokens(F.regexp_replace("text", r"<\|(turn|text|end)\|>(system|user|assistant)?", " "))
+            + chat_windows.TURN_OVERHEAD * F.col("n_turns"))
+    found = windows.agg(F.max(size), F.sum(F.col("n_turns") - F.col("n_context"))).first()
+    assert found[0] <= 1024 or system == 1000
+    assert found[1] == len(rows)
+
+
 def test_checksums_follow_the_ids(spark, docs):
     packed = cost_packing.pack_documents(docs, tokens.vocabulary("word_bpe_49k.json"), 2, False)
     ids = {(r["doc_id"], r["start"]): zlib.crc32(r["ids"]) for r in packed.collect()}
