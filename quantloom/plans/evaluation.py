@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from quantloom import config
 from quantloom.functions.columns import latest_rows
 from quantloom.operators import alignment as al
+from quantloom.operators import calibration as cal
 from quantloom.operators import metrics as m
 from quantloom.operators import scoring as sc
 from quantloom.operators import signals as sg
@@ -54,6 +55,11 @@ def accuracy_by_regime(spark, root):
         "symbol", "fold", "regime", "accuracy", "n")
 
 
+def calibrated_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """The prediction log with probabilities that mean what they say."""
+    return cal.calibrated_probabilities(_preds(spark, root))
+
+
 def export_report(folds: DataFrame, summary: DataFrame, path: str,
                   report_config: dict | None = None) -> None:
     """Write the fold report: one CSV row per fold (the regime map as JSON
