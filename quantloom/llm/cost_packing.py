@@ -69,6 +69,8 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int, keeps_space: b
 
     A null text is an empty one, which has the end id only. Repeated rows and
     rows without an id are packed like others. Other columns are not read.
+    ``docs`` must be a stored table, or give its rows in the same order each
+    time, if rows lack an id: a lost task then repeats exactly what it did.
     """
     schema = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
     names = [f.split()[0] for f in schema.split(", ")]
@@ -112,9 +114,11 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int, keeps_space: b
             yield fill(np.array([capacity] * (held // capacity)
                                 + [1 << b for b in range(capacity.bit_length(), -1, -1) if rest >> b & 1]))
 
-    # With the text in the hash, rows without an id are spread as well.
+    # Rows without an id are spread by their place in the table, as many may share a text.
     mixed = (docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
-             .withColumn("place", F.xxhash64("doc_id", "text")).repartition("place").sortWithinPartitions("place"))
+             .withColumn("place", F.when(F.col("doc_id").isNull(), F.xxhash64("text", F.monotonically_increasing_id()))
+                         .otherwise(F.xxhash64("doc_id", "text")))
+             .repartition("place").sortWithinPartitions("place"))
     return mixed.select("doc_id", "text", F.spark_partition_id().alias("task")).mapInArrow(pack, schema)
 
 

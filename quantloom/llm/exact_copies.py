@@ -53,7 +53,8 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
 
     Of equal texts the smallest id is the one to keep. ``text_sha256``, of the
     normalised text, is NULL for documents told apart before their whole text
-    was needed, unless ``all_digests`` asks for it. A null text counts as
+    was needed, unless ``all_digests`` asks for it; groups are found in the same
+    way then. A null text counts as
     empty. Repeated rows of one id and text count one by one and are kept or
     dropped together; rows without an id are kept only if no row with an id
     has their text. Other columns are not read.
@@ -64,16 +65,16 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     marked = (_with_marks(texts, "_text").withColumn("_hash", F.xxhash64("_length", "_prefix"))
               .withColumn("_row", row)
               .join(F.broadcast(_shared_marks(marks)), "_row", "left"))
-    needed = F.lit(True) if all_digests else F.col("_bits").bitwiseAND(mask) != 0
-    rows = written(marked.select("_id", "_length", "_prefix",
-                                 F.coalesce(F.when(needed, F.sha2("_norm", 256)), F.lit("")).alias("_digest")),
-                   "text_digests")
+    digest = F.sha2("_norm", 256)
+    needed = F.when(F.col("_bits").bitwiseAND(mask) != 0, digest)
+    rows = written(marked.select("_id", "_length", "_prefix", F.coalesce(needed, F.lit("")).alias("_digest"),
+                                 (digest if all_digests else needed).alias("text_sha256")), "text_digests")
     key = ["_length", "_prefix", "_digest"]
     groups = rows.groupBy(*key).agg(F.min("_id").alias("keep_id"), F.count("*").alias("group_size"))
     return rows.join(groups, key).select(
         F.col("_id").alias(id_col), "keep_id", "group_size",
         F.col("_id").eqNullSafe(F.col("keep_id")).alias("kept"),
-        F.nullif(F.col("_digest"), F.lit("")).alias("text_sha256"),
+        "text_sha256",
         F.col("_length").alias("text_length"), F.col("_prefix").alias("prefix_hash"))
 
 

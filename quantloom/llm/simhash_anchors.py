@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 
 from quantloom.llm import wordscan
 from quantloom.llm.components import connected_components
-from quantloom.llm.tables import only_chosen, read_table, text_hash, written
+from quantloom.llm.ordering import with_total_before
+from quantloom.llm.tables import one_of_each, read_table, text_hash, written
 
 SEED = 42
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
@@ -172,36 +173,50 @@ def _compared(bits: int):
     return compare
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
-                    words: int = 3, bits: int = 3) -> DataFrame:
-    """The id, ``fingerprint`` (16 hex digits), ``component_id`` and ``text_hash`` of each row.
+def _grouped(docs: DataFrame, id_col: str, text: str, words: int, bits: int) -> tuple[DataFrame, int]:
+    """``id``, ``text_hash``, ``fp`` and ``group`` of each row, and the largest id.
 
-    Documents whose fingerprints differ in at most ``bits`` (3 at most) bits are
-    linked; ``component_id`` is the smallest id that links lead to, its own
-    included. Null, empty and blank texts have the fingerprint zero and are
-    linked like others. Repeated rows each get the same result; a row without
-    an id gets the component of its fingerprint. Other columns are not read.
+    A group is named by its smallest id. One without any has a number above all ids.
     """
     if not 0 <= bits <= 3:
         raise ValueError("the anchors cover differences of up to 3 bits")
     rows = written(with_fingerprints(docs, id_col, text, words), "fingerprints")
-    nodes = written(rows.groupBy("fp").agg(F.min("id").alias("node")), "distinct_fingerprints")
-    sent = nodes.filter("node is not null").select("node", "fp").mapInArrow(
-        _replicated, "anchor bigint, fp bigint, node bigint, home boolean")
+    distinct = written(rows.groupBy("fp").agg(F.min("id").alias("node")), "distinct_fingerprints")
+    top = distinct.agg(F.coalesce(F.max("node"), F.lit(0))).first()[0]
+    unnamed = with_total_before(distinct.filter("node is null").withColumn("one", F.lit(1)), ["fp"], "one", "rank")
+    nodes = distinct.filter("node is not null").select("node", "fp").union(
+        unnamed.select((F.col("rank") + top + 1).alias("node"), "fp"))
+    sent = nodes.mapInArrow(_replicated, "anchor bigint, fp bigint, node bigint, home boolean")
     links = (sent.repartition("anchor").sortWithinPartitions("anchor")
              .mapInArrow(_compared(bits), "a bigint, b bigint"))
     found = connected_components(links)
-    named = (nodes.join(found, "node", "left")
-             .select(F.col("fp").alias("_fp"), F.coalesce("component", "node").alias("component_id")))
-    return (rows.join(named, F.col("fp") == F.col("_fp"), "left")
-            .select(F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
-                    "component_id", "text_hash"))
+    named = nodes.join(found, "node", "left").select(F.col("fp").alias("_fp"), F.coalesce("component", "node").alias("group"))
+    return rows.join(named, F.col("fp") == F.col("_fp")).drop("_fp"), top
+
 
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
+                    words: int = 3, bits: int = 3) -> DataFrame:
+    """The id, ``fingerprint`` (16 hex digits), ``component_id`` and ``text_hash`` of each row.
 
-def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text", **options) -> DataFrame:
-    """The document with the smallest id of each component, with all its columns."""
-    found = near_duplicates(docs, id_col, text, **options)
-    return only_chosen(docs, found.filter(F.col(id_col).eqNullSafe(F.col("component_id"))), id_col, text)
+    Documents whose fingerprints differ in at most ``bits`` (3 at most) bits are
+    linked; ``component_id`` is the smallest id that links lead to, its own
+    included. Null, empty and blank texts have the fingerprint zero and are
+    linked like others. Repeated rows each get the same result. Rows without an
+    id are linked like others; a component without any id has none. Other columns
+    are not read.
+    """
+    rows, top = _grouped(docs, id_col, text, words, bits)
+    return rows.select(F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
+                       F.when(F.col("group") <= top, F.col("group")).alias("component_id"), "text_hash")
+
+
+def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
+                            words: int = 3, bits: int = 3) -> DataFrame:
+    """One document of each component, with all its columns: the one with the
+    smallest id, rows without an id last."""
+    rows, _ = _grouped(docs, id_col, text, words, bits)
+    first = rows.groupBy("group").agg(F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "text_hash")).alias("first"))
+    return one_of_each(docs, first.select(F.col("first.id").alias(id_col), "first.text_hash"), id_col, text)
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:

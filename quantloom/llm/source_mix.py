@@ -125,6 +125,42 @@ def whole_copies(rates: DataFrame) -> DataFrame:
             .select("source", "source_size", "target", "size", "n", "copies"))
 
 
+def _measured(apart: DataFrame, id_col: str, text: str, source: str) -> DataFrame:
+    """Adds ``source``, ``size``, ``draw``, which orders equally long documents,
+    and ``salt`` to documents set apart."""
+    id_, text_ = F.col(f"in_{id_col}"), F.col(f"in_{text}")
+    return apart.withColumns({
+        "source": _source_key(F.col(f"in_{source}")),
+        "size": F.coalesce(F.regexp_count(text_, F.lit(WORD)), F.lit(0)).cast("long"),
+        "draw": F.when(id_.isNull(), F.xxhash64(text_)).otherwise(F.xxhash64(id_)),
+    }).withColumn("salt", F.pmod("draw", F.lit(SALTS)).cast("int"))
+
+
+def _mix_plan(rows: DataFrame, share: float, weights: list[float]) -> DataFrame:
+    """Copies of each (source, size), and the number of its documents before
+    each salt."""
+    salted = written(rows.groupBy("source", "size", "salt").agg(F.count("*").alias("m")), "size_counts")
+    counts = salted.groupBy("source", "size").agg(F.sum("m").alias("n"))
+    plan = whole_copies(tilted_rates(counts, source_targets(
+        salted.select("source", (F.col("size") * F.col("m")).alias("size")), share, weights)))
+    earlier = Window.partitionBy("source", "size").orderBy("salt").rowsBetween(Window.unboundedPreceding, -1)
+    return (salted.withColumn("first", F.coalesce(F.sum("m").over(earlier), F.lit(0)))
+            .join(plan, ["source", "size"]).drop("m"))
+
+
+def _with_copies(rows: DataFrame, plan: DataFrame, id_col: str) -> DataFrame:
+    """Adds ``copies`` and the plan's columns to measured documents.
+
+    Documents of one source and size are numbered through their salts, which
+    keeps each window small, and copies are spread evenly over the numbers.
+    """
+    place = F.row_number().over(Window.partitionBy("source", "size", "salt").orderBy("draw", f"in_{id_col}"))
+    taken = lambda p: F.floor(p * F.col("copies") / F.col("n"))
+    at = F.col("first") + F.col("place")
+    return (rows.withColumn("place", place).join(plan, ["source", "size", "salt"])
+            .withColumn("copies", (taken(at) - taken(at - 1)).cast("int")))
+
+
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text: str = "text", source: str = "source",
                 share: float = 1.5, weights: list[float] | None = None) -> DataFrame:
     """One row per document row: its id, ``size`` in words, ``source_size``,
@@ -133,37 +169,24 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text: str = "text", sou
     The mix has ``share`` times the words of all documents. A null text has no
     words and documents without words are taken by rate like others; documents
     without a source are a source of their own. Which of several equally long
-    documents are taken depends on a hash of their ids, so reruns agree.
-    Repeated rows count one by one. Other columns are not read.
+    documents are taken depends on a hash of their ids, or of the texts of those
+    without an id, so reruns agree. Repeated rows count one by one. Other columns
+    are not read.
     """
-    rows = written(docs.select(
-        F.col(id_col).alias("id"), _source_key(F.col(source)).alias("source"),
-        F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        F.pmod(F.xxhash64(id_col), F.lit(SALTS)).cast("int").alias("salt")), "document_sizes")
-    salted = written(rows.groupBy("source", "size", "salt").agg(F.count("*").alias("m")), "size_counts")
-    counts = salted.groupBy("source", "size").agg(F.sum("m").alias("n"))
-    plan = whole_copies(tilted_rates(counts, source_targets(
-        salted.select("source", (F.col("size") * F.col("m")).alias("size")), share, weights or WEIGHTS)))
-    # Documents of one source and size are numbered through their salts, which
-    # keeps each window small, and copies are spread evenly over the numbers.
-    earlier = Window.partitionBy("source", "size").orderBy("salt").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (salted.withColumn("first", F.coalesce(F.sum("m").over(earlier), F.lit(0)))
-              .join(plan, ["source", "size"]).drop("m"))
-    place = F.row_number().over(Window.partitionBy("source", "size", "salt").orderBy(F.xxhash64("id"), "id"))
-    taken = lambda p: F.floor(p * F.col("copies") / F.col("n"))
-    return (rows.withColumn("_place", place).join(starts, ["source", "size", "salt"])
-            .withColumn("_at", F.col("first") + F.col("_place"))
-            .select(F.col("id").alias(id_col), "size", "source_size", "target",
-                    (taken(F.col("_at")) - taken(F.col("_at") - 1)).cast("long").alias("copies")))
+    rows = written(_measured(set_apart(docs), id_col, text, source)
+                   .select(f"`in_{id_col}`", "source", "size", "draw", "salt"), "document_sizes")
+    return _with_copies(rows, _mix_plan(rows, share, weights or WEIGHTS), id_col).select(
+        F.col(f"in_{id_col}").alias(id_col), "size", "source_size", "target", F.col("copies").cast("long").alias("copies"))
 
 
-def mixed_documents(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text: str = "text", source: str = "source",
+                    share: float = 1.5, weights: list[float] | None = None) -> DataFrame:
     """The documents with all their columns, each as often as the mix takes it.
-    Rows that share an id are taken equally often."""
-    copies = (mix_sources(docs, id_col, **options).filter("copies > 0")
-              .groupBy(F.col(id_col).alias("_id")).agg(F.max("copies").cast("int").alias("_copies")))
-    taken = set_apart(docs).join(copies, F.col(f"in_{id_col}").eqNullSafe(F.col("_id")))
-    return put_back(taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))), docs.columns)
+    Every row has copies of its own, also where rows share an id or have none."""
+    rows = _measured(set_apart(docs), id_col, text, source)
+    sizes = written(rows.select("source", "size", "salt"), "document_sizes")
+    taken = _with_copies(rows, _mix_plan(sizes, share, weights or WEIGHTS), id_col).filter("copies > 0")
+    return put_back(taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))), docs.columns)
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quantloom.session import run_path
@@ -47,3 +47,16 @@ def only_chosen(docs: DataFrame, chosen: DataFrame, id_col: str, text: str) -> D
     keys = chosen.select(F.col(id_col).alias("_id"), F.col("text_hash").alias("_hash"))
     same = F.col(f"in_{id_col}").eqNullSafe(F.col("_id")) & (text_hash(f"in_{text}") == F.col("_hash"))
     return put_back(set_apart(docs).join(keys, same, "left_semi"), docs.columns)
+
+
+def one_of_each(docs: DataFrame, chosen: DataFrame, id_col: str, text: str) -> DataFrame:
+    """As ``only_chosen``, but of rows that share id and text one stays."""
+    def keyed(df: DataFrame, id_: str, hash_: Column) -> DataFrame:
+        # Plain columns, so that the join and the window share one shuffle.
+        return df.withColumns({"_id": F.coalesce(F.col(id_), F.lit(0)), "_no_id": F.col(id_).isNull(), "_hash": hash_})
+
+    keys = ["_id", "_no_id", "_hash"]
+    joined = keyed(set_apart(docs), f"in_{id_col}", text_hash(f"in_{text}")).join(
+        keyed(chosen, id_col, F.col("text_hash")).select(*keys), keys, "left_semi")
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.lit(1)))
+    return put_back(joined.withColumn("_place", place).filter("_place = 1"), docs.columns)

@@ -290,3 +290,58 @@ def test_pipeline_stages_chain(spark, data_dir):
     pipeline = pytest.importorskip("corpus_pipeline")
     packed = pipeline.run(spark, os.path.join(data_dir, "sf0.001"))
     assert packed.count() > 0 and "ids" in packed.columns
+
+
+# Made-up rows without an id: equal texts, near copies of each other, and others.
+@pytest.fixture(scope="module")
+def nameless(spark):
+    rows = [(None, PROSE)] * 40 + [(None, f"text {i} " * (5 + i % 9)) for i in range(60)] + [(7, PROSE), (7, PROSE), (8, "other words")]
+    return spark.createDataFrame([(i, t, "a") for i, t in rows], "doc_id long, text string, source string")
+
+
+def test_one_near_duplicate_stays_without_ids(nameless):
+    left = simhash_anchors.without_near_duplicates(nameless)
+    found = simhash_anchors.near_duplicates(nameless)
+    groups = found.select("fingerprint", "component_id").distinct().collect()
+    assert all(r["component_id"] == 7 for r in found.filter("doc_id = 7").collect())
+    assert left.filter(F.col("text") == PROSE).collect() == nameless.filter("doc_id = 7").limit(1).collect()
+    # Every other group is without an id and leaves one row.
+    fps = [int(r["fingerprint"], 16) for r in groups if r["component_id"] is None]
+    classes = 0
+    while fps:
+        queue, classes = [fps.pop()], classes + 1
+        while queue:
+            at = queue.pop()
+            near = [f for f in fps if (f ^ at).bit_count() <= 3]
+            fps = [f for f in fps if f not in near]
+            queue += near
+    assert left.filter("doc_id is null").count() == classes > 1
+    only = nameless.filter(F.col("text") == PROSE).filter("doc_id is null")
+    assert simhash_anchors.without_near_duplicates(only).count() == 1
+
+
+def test_mix_counts_rows_without_ids_one_by_one(nameless):
+    planned = source_mix.mix_sources(nameless).agg(F.sum(F.col("size") * F.col("copies")), F.sum("copies")).first()
+    mixed = source_mix.mixed_documents(nameless)
+    assert mixed.columns == nameless.columns
+    assert mixed.agg(F.sum(F.size(F.split("text", r"\s+")) - F.col("text").endswith(" ").cast("int")), F.count("*")).first() == planned
+
+
+def test_packing_spreads_equal_texts_without_ids(spark):
+    rows = spark.range(4000).select(F.lit(None).cast("long").alias("doc_id"), F.lit("same words").alias("text"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # would join these few rows again
+    try:
+        pieces = cost_packing.pack_documents(rows, tokens.vocabulary("word_bpe_49k.json"), 2, False)
+        tasks = pieces.groupBy(F.expr("sequence_id >> 33")).agg(F.sum((F.col("start") == 0).cast("int")).alias("n")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(tasks) > 1 and sum(r["n"] for r in tasks) == 4000 and max(r["n"] for r in tasks) < 2000
+
+
+def test_only_likely_copies_decide_groups(docs, monkeypatch):
+    """Texts told apart by length or first characters are grouped without their digest."""
+    kept = {}
+    monkeypatch.setattr(exact_copies, "written", lambda df, name: kept.setdefault(name, df))
+    exact_copies.exact_copies(docs, all_digests=True)
+    rows = kept["text_digests"].collect()
+    assert all(r["text_sha256"] for r in rows) and {r["_digest"] == "" for r in rows} == {True, False}
