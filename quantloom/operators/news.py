@@ -28,21 +28,23 @@ OUTER_SPACE = r"^\s+|\s+$"
 WORD = r"[\p{L}\p{N}_]+"
 
 
+# Rank, then id and fetch time; title and description only settle ties
+# between rows that differ in nothing else that orders them.
+POOL_ORDER = ["position", "article_id", "fetched_at", "title", "description"]
+
+
 def pool_articles(articles: DataFrame, queries: list[str] | None = None,
                   per_query: int = config.NEWS_PER_QUERY,
                   language: str = config.NEWS_LANGUAGE) -> DataFrame:
     """Each day's pool: the first ``per_query`` results of each core query in
     the given language, numbered by query order, then rank."""
     queries = queries or config.NEWS_QUERIES
-    # Rank, then id and fetch time; title and description only settle ties
-    # between rows that differ in nothing else that orders them.
-    order_cols = ["position", "article_id", "fetched_at", "title", "description"]
     a = (articles.filter((F.col("language") == language) & F.col("query").isin(queries))
          .dropDuplicates())
-    per = Window.partitionBy("query", "query_date").orderBy(*order_cols)
+    per = Window.partitionBy("query", "query_date").orderBy(*POOL_ORDER)
     kept = a.withColumn("_rank", F.row_number().over(per)).filter(F.col("_rank") <= per_query)
     qidx = F.array_position(F.array(*[F.lit(q) for q in queries]), F.col("query"))
-    day = Window.partitionBy("query_date").orderBy(qidx, *order_cols)
+    day = Window.partitionBy("query_date").orderBy(qidx, *POOL_ORDER)
     return kept.select(
         "query_date", (F.row_number().over(day) - 1).alias("pool_order"), "query", "position",
         "article_id", "title", "description")
