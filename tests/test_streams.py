@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from quantloom import config, schemas
 from quantloom.functions.columns import latest_rows
 from quantloom.operators import news as nw
+from quantloom.operators import signals as sg
 from quantloom.operators import snapshot as sn
+from quantloom.plans import daily
 from quantloom.sources import bars as src
+from quantloom.sources.tables import Tables
 from quantloom.streaming import jobs
 
 START = dt.date(2024, 1, 1)
@@ -77,3 +80,37 @@ def test_snapshots_equal_the_batch_job_after_restarts(spark, tmp_path):
         assert got.collect() == want.select(*got.columns).collect()
     held = spark.read.parquet(str(tmp_path / "out_bars")).groupBy("symbol").count().collect()
     assert {r["symbol"]: r["count"] for r in held} == {"gold": jobs.STATE_BARS, "dxy": jobs.STATE_BARS, "gone": 65}
+
+
+def test_signal_stream_scores_only_the_days_of_a_batch(spark, tmp_path):
+    schema = schemas.RAW["price_bars"]
+    stored = spark.createDataFrame([], schemas.RAW["signal_history"])
+    asked = []
+
+    def score(bars, dates):
+        asked.append(sorted((r["date"] - START).days for r in dates.collect()))
+        made_up = {"symbol": F.col("symbol"), "signal_date": F.col("date"), "direction_probability": F.lit(0.7)}
+        return bars.join(dates, "date", "left_semi").select(
+            *[made_up.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in stored.schema
+              if f.name in [*sg.KEY, *sg.PREDICTION_COLS]])
+
+    def bars(closes, ingested):
+        return [("gold", dt.datetime.combine(START + dt.timedelta(d), dt.time()), "1d", c, c, c, c, None, "feed",
+                 dt.datetime.combine(START + dt.timedelta(ingested), dt.time())) for d, c in closes.items()]
+
+    # The second file revises day 2 and brings day 3.
+    for i, rows in enumerate([bars({0: 100.0, 1: 110.0, 2: 121.0}, 2), bars({2: 99.0, 3: 198.0}, 3)]):
+        arrive(spark, rows, schema, tmp_path, str(i))
+        jobs.stream_signals(incoming(spark, schema, tmp_path), stored, score, str(tmp_path / "out"),
+                            str(tmp_path / "check")).awaitTermination()
+    assert asked == [[0, 1, 2], [2, 3]]
+    got = {(r["signal_date"] - START).days: r["actual_return"] for r in spark.read.parquet(str(tmp_path / "out")).collect()}
+    assert got[0] is None and [round(got[d], 9) for d in (1, 2, 3)] == [0.1, 0.1, 1.0]
+
+
+def test_only_wanted_days_reach_the_models(spark, small, monkeypatch):
+    monkeypatch.setattr(daily.pm, "signal_records", lambda bundle, rows: rows)
+    bars = src.bar_store(Tables(spark, small).price_bars)
+    days = spark.createDataFrame([(dt.date(2024, 5, 14),), (dt.date(2024, 5, 16),)], "date date")
+    scored = daily.signal_scorer(spark, small, None)(bars, days)
+    assert sorted({r["date"] for r in scored.select("date").collect()}) == [dt.date(2024, 5, 14), dt.date(2024, 5, 16)]
