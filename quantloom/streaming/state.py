@@ -9,6 +9,7 @@ limits before the shuffle, so a busy day or symbol sends few rows to its state.
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
@@ -23,6 +24,8 @@ from quantloom.sources.bars import PRICE_COLS, dated_bars, is_weekend
 
 POOL_ROW = ("query string, position int, language string, article_id bigint, fetched_at string, "
             "title string, description string, rest string")
+#: Where a bar's text has its date: ``bar_time`` comes first.
+BAR_DATE = slice(len('{"bar_time":"'), len('{"bar_time":"yyyy-mm-dd'))
 BAR_ROW = "bar_time string, ingested_at string, open double, high double, low double, close double, volume double"
 
 
@@ -42,22 +45,28 @@ def first_results(rows: Iterable[str], per_query: int = config.NEWS_PER_QUERY) -
     return [text for _, found in sorted(by_query.items()) for _, text in sorted(found)[:per_query]]
 
 
+def _bar_order(text: str) -> tuple:
+    return _order(json.loads(text), ["ingested_at", "close", "open", "high", "low", "volume"]), text
+
+
 def newest_bars(rows: Iterable[str], keep: int) -> list[str]:
-    """One bar for each of the newest ``keep`` dates: the last ingested."""
-    by_date: dict[str, tuple[tuple, str]] = {}
+    """One bar for each of the newest ``keep`` dates: the last ingested. Only
+    the bars of dates that have several are read."""
+    by_date: dict[str, set[str]] = defaultdict(set)
     for text in rows:
-        row = json.loads(text)
-        date = row["bar_time"][:10]
-        bar = (_order(row, ["ingested_at", "close", "open", "high", "low", "volume"]), text)
-        by_date[date] = max(by_date.get(date, bar), bar)
-    return [by_date[d][1] for d in sorted(by_date)[-keep:]]
+        by_date[text[BAR_DATE]].add(text)
+    newest = [by_date[date] for date in sorted(by_date)[-keep:]]
+    return [max(bars, key=_bar_order) if len(bars) > 1 else next(iter(bars)) for bars in newest]
 
 
 def _cut_in_tasks(rows: DataFrame, key: str, cut: Callable[[Iterable[str]], list[str]]) -> DataFrame:
     """``rows`` (``key`` and ``row``) cut within each Arrow batch of a task."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            kept = [(k, row) for k, part in batch.groupby(key)["row"] for row in cut(part)]
+            by_key = defaultdict(list)
+            for k, row in zip(batch[key], batch["row"], strict=True):
+                by_key[k].append(row)
+            kept = [(k, row) for k, part in by_key.items() for row in cut(part)]
             yield pd.DataFrame(kept, columns=[key, "row"])
     return rows.mapInPandas(run, rows.schema)
 

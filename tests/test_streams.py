@@ -2,6 +2,7 @@
 arrive in several files, some late, repeated or revised."""
 
 import datetime as dt
+import json
 
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from quantloom.operators import snapshot as sn
 from quantloom.plans import daily
 from quantloom.sources import bars as src
 from quantloom.sources.tables import Tables
-from quantloom.streaming import jobs
+from quantloom.streaming import jobs, state
 
 START = dt.date(2024, 1, 1)
 
@@ -82,6 +83,19 @@ def test_snapshots_equal_the_batch_job_after_restarts(spark, tmp_path):
     assert {r["symbol"]: r["count"] for r in held} == {"gold": jobs.STATE_BARS, "dxy": jobs.STATE_BARS, "gone": 65}
 
 
+def test_only_dates_with_several_bars_are_read(monkeypatch):
+    """The last ingested bar of a date stays; a date's only bar is passed on as it is."""
+    def bar(day, ingested, close):
+        return json.dumps({"bar_time": f"2024-01-{day:02d} 00:00:00", "ingested_at": f"2024-02-{ingested:02d} 00:00:00", "close": close},
+                          separators=(",", ":"))
+
+    read = []
+    monkeypatch.setattr(state, "_order", lambda row, columns, order=state._order: read.append(row["close"]) or order(row, columns))
+    rows = [bar(d, 1, 100.0 + d) for d in range(1, 9)] + [bar(5, 3, 9.0), bar(5, 3, 10.0), bar(5, 2, 99.0), bar(8, 1, 108.0), bar(1, 9, 1.0)]
+    assert state.newest_bars(rows, 5) == [bar(4, 1, 104.0), bar(5, 3, 10.0), *(bar(d, 1, 100.0 + d) for d in (6, 7, 8))]
+    assert sorted(read) == [9.0, 10.0, 99.0, 105.0]
+
+
 def test_signal_stream_scores_only_the_days_of_a_batch(spark, tmp_path):
     schema = schemas.RAW["price_bars"]
     stored = spark.createDataFrame([], schemas.RAW["signal_history"])
