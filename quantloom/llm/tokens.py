@@ -9,11 +9,13 @@ hash. Texts with white space outside ASCII are encoded as a whole.
 
 from __future__ import annotations
 
+import codecs
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +24,25 @@ from quantloom.llm import wordscan
 
 #: Words a worker remembers before it starts afresh, about 40 bytes each.
 KNOWN_WORDS = 4_000_000
-#: How byte-level vocabularies write a space.
-SPACE_SIGN = "\u0120"
-_RARE_SPACE = re.compile(rb"[\x1c-\x1f]|\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]"
+# Branches that start with one byte each let the search skip all other bytes.
+_RARE_SPACE = re.compile(rb"\x1c|\x1d|\x1e|\x1f|\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]"
                          rb"|\xe2\x81\x9f|\xe3\x80\x80")
 
+# Latin letters, then ASCII signs other than the apostrophe: both vocabularies
+# split such a word between the two and nowhere else.
+_PLAIN_WORD = re.compile("( ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+)([!-&(-/:-@\\[-`{-~]*)")
+
+
+def _byte_signs() -> str:
+    """How byte-level vocabularies write each byte: printable Latin-1 characters
+    as they are, the others as the characters from 0x100 on."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    other = count(0x100)
+    return "".join(chr(b if b in printable else next(other)) for b in range(256))
+
+
+_BYTE_SIGNS = _byte_signs()
+
 
 def vocabulary(name: str, folder: str | None = None) -> str:
     """Path of a vocabulary file in ``folder``, by default TOKENIZER_DIR."""
@@ -54,35 +70,39 @@ class Encoder:
         self.first, self.length = np.array([0]), np.array([1])  # where each word's ids lie; word 0 is the end
         self.hashes, self.word = np.zeros(0, np.uint64), np.zeros(0, np.int64)  # sorted by hash
 
-    def _ids_of(self, words: list[str]) -> list[list[int]]:
-        """Plain ASCII words are not split any further, so they can go straight
-        to the merges, in the form that the vocabulary gives them."""
-        merge, spaced = self.model.model.tokenize, self.keeps_space
-        found: list = [None] * len(words)
-        rest = []
-        for i, word in enumerate(words):
-            if word.isascii() and (word[1:] if spaced and word[0] == " " else word).isalpha():
-                found[i] = [t.id for t in merge(word.replace(" ", SPACE_SIGN) if spaced else word.lower())]
+    def _ids_of(self, words: list[str]) -> tuple[array, array]:
+        """Ids of all words, one after the other, and their number for each word.
+
+        Plain words can go straight to the merges, letters and signs apart, in
+        the form that the vocabulary gives them.
+        """
+        merge, spaced, plain = self.model.model.tokenize, self.keeps_space, _PLAIN_WORD.fullmatch
+        signs: dict[str, list[int]] = {"": []}
+        ids, length = array("I"), array("q")
+        for word in words:
+            match = plain(word if spaced else word.lower())
+            if match:
+                letters, end = match.groups()
+                if end not in signs:
+                    signs[end] = [t.id for t in merge(end)]
+                written, _ = codecs.charmap_decode(letters.encode(), "strict", _BYTE_SIGNS)
+                found = [t.id for t in merge(written)] + signs[end]
             else:
-                rest.append(i)
-        for lo in range(0, len(rest), 10_000):
-            part = rest[lo:lo + 10_000]
-            for i, e in zip(part, self.model.encode_batch_fast([words[i] for i in part], add_special_tokens=False),
-                            strict=True):
-                found[i] = e.ids
-        return found
+                found = self.model.encode(word, add_special_tokens=False).ids
+            ids.extend(found)
+            length.append(len(found))
+        return ids, length
 
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        found = self._ids_of(words)
-        length = np.fromiter(map(len, found), np.int64, len(found))
-        flat = np.fromiter(chain.from_iterable(found), np.uint32, int(length.sum()))
-        new = np.arange(len(self.first), len(self.first) + len(found))
+        """Remember new words, given in the order of their hashes."""
+        ids, length = self._ids_of(words)
+        flat, length = np.array(ids, np.uint32), np.array(length, np.int64)
+        new = np.arange(len(self.first), len(self.first) + len(words))
         self.first = np.concatenate((self.first, len(self.ids) + np.cumsum(length) - length))
         self.length = np.concatenate((self.length, length))
         self.ids = np.concatenate((self.ids, flat))
-        order = np.argsort(hashes)
-        at = np.searchsorted(self.hashes, hashes[order])
-        self.hashes, self.word = np.insert(self.hashes, at, hashes[order]), np.insert(self.word, at, new[order])
+        at = np.searchsorted(self.hashes, hashes)
+        self.hashes, self.word = np.insert(self.hashes, at, hashes), np.insert(self.word, at, new)
 
     def _pieces(self, block: wordscan.Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Byte spans to encode, and the index of each text's first."""
@@ -113,6 +133,10 @@ class Encoder:
         starts, ends, firsts = self._pieces(block)
         coded = pa.array(block.hashes(starts, ends)).dictionary_encode()
         distinct, which = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+        order = np.argsort(distinct)  # sorted hashes are found much faster among the known ones
+        rank = np.empty_like(order)
+        rank[order] = np.arange(len(order))
+        distinct, which = distinct[order], rank[which]
         if len(self.hashes) + len(distinct) > KNOWN_WORDS:
             self._forget()
         at = np.searchsorted(self.hashes, distinct)
