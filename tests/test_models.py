@@ -56,6 +56,41 @@ def test_boosting_stops_where_more_trees_do_not_help(table):
     assert fit(noise, trees={"gbt_b": 4}).trees() == {"gbt_b": 4}
 
 
+def test_models_of_all_periods_grow_in_shared_jobs(spark, table):
+    """More training periods need hardly more jobs, and change no period's model."""
+    ends = ["2020-07-01", "2020-10-01", "2021-01-01", "2021-03-01", "2021-05-01"]
+
+    def last_job():
+        return max(spark.sparkContext.statusTracker().getJobIdsForGroup(None), default=-1)
+
+    def fit(rows, ends):
+        before = last_job()
+        bundles = ens.fit_bundles(rows, ends, FEATURES, "fast", with_regime=False, with_move=False, members=["gbt_b"], trees={"gbt_b": 9})
+        return bundles, last_job() - before
+
+    (alone,), few = fit(table.filter(F.col("date") <= ends[0]), ends[:1])
+    together, more = fit(table, ends)
+    assert more < 2 * few
+    first, second = (ens.predict(b, table).select("symbol", "date", "direction_prob") for b in (alone, together[0]))
+    assert first.exceptAll(second).count() == 0
+    assert len({b.members["gbt_b"].trees[0][1].rows[0] for b in together}) == len(ends)
+
+
+def test_models_that_grow_together_follow_the_rules_of_single_ones(table):
+    """As many boosted trees, and nearly the same probabilities."""
+    options = dict(with_regime=False, members=["gbt_b", "forest"])
+    single = ens.fit_bundle(table, FEATURES, "fast", **options)
+    (shared,) = ens.fit_bundles(table, ["2021-08-22"], FEATURES, "fast", **options)
+    assert shared.trees() == single.trees()
+    a, b = (ens.predict(bundle, table).select("symbol", "date", F.col("member_probs").alias(f"p{i}"),
+                                              F.pow(F.col("expected_move") - F.col("target_return"), 2).alias(f"miss{i}"))
+            for i, bundle in enumerate((single, shared)))
+    gaps = [F.avg(F.abs(F.col("p0")[i] - F.col("p1")[i])) for i in range(2)]
+    boosted, forest, miss, shared_miss = a.join(b, ["symbol", "date"]).agg(*gaps, F.avg("miss0"), F.avg("miss1")).first()
+    assert boosted < 0.05 and forest < 0.05
+    assert shared_miss < 1.1 * miss
+
+
 def test_planted_regimes_are_learned_out_of_sample(table):
     """One model for each regime, whose probabilities add up to one."""
     days = table.withColumns({"vix_change": F.when(F.col("f1") > 1, 0.1).otherwise(0.0), "spx_return": F.col("f2") / 50,
